@@ -1,0 +1,8 @@
+select
+    state_code,
+    continuity_status,
+    count(*)::bigint as history_rows,
+    count(distinct current_plan_id)::bigint as current_plan_ids,
+    count(distinct previous_plan_id)::bigint as previous_plan_ids
+from dim_plan_history
+group by state_code, continuity_status

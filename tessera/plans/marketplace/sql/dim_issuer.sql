@@ -1,0 +1,5 @@
+select
+    md5(concat_ws('|', business_year::varchar, state_code, issuer_id)) as issuer_key,
+    business_year, state_code, issuer_id, max(issuer_name) as issuer_name
+from plan_base
+group by business_year, state_code, issuer_id

@@ -1,0 +1,16 @@
+, per_metal as (
+    select state_code, metal_level, avg(monthly_premium) as average_premium
+    from premiums_with_plan
+    where metal_level in ('Gold', 'Silver')
+    group by state_code, metal_level
+)
+select
+    g.state_code,
+    g.average_premium as gold_average_premium,
+    s.average_premium as silver_average_premium,
+    g.average_premium - s.average_premium as gold_silver_gap
+from per_metal as g
+join per_metal as s on g.state_code = s.state_code
+where g.metal_level = 'Gold' and s.metal_level = 'Silver'
+order by gold_silver_gap desc nulls last, g.state_code asc nulls last
+limit 20

@@ -1,0 +1,11 @@
+select
+    state_code,
+    current_issuer_id,
+    count(distinct current_plan_id)::bigint as current_plan_count,
+    count(*) filter (where continuity_status = 'new_or_not_in_crosswalk')::bigint as new_or_unmatched_plan_count,
+    count(*) filter (where continuity_status = 'crosswalked_from_prior_plan')::bigint as crosswalked_plan_count
+from dim_plan_history
+where is_current
+group by state_code, current_issuer_id
+order by current_plan_count desc nulls last, state_code asc nulls last, current_issuer_id asc nulls last
+limit 10

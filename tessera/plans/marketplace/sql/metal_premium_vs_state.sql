@@ -1,0 +1,12 @@
+, per_metal as (
+    select state_code, metal_level, avg(monthly_premium) as metal_average_premium
+    from premiums_with_plan
+    group by state_code, metal_level
+)
+select
+    state_code,
+    metal_level,
+    metal_average_premium,
+    avg(metal_average_premium) over (partition by state_code) as state_benchmark,
+    metal_average_premium - avg(metal_average_premium) over (partition by state_code) as difference_from_state
+from per_metal

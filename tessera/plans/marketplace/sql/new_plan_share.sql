@@ -1,0 +1,11 @@
+select
+    state_code,
+    count(*) filter (where continuity_status = 'new_or_not_in_crosswalk')::bigint as new_current_plans,
+    count(*) filter (where is_current)::bigint as current_history_rows,
+    (count(*) filter (where continuity_status = 'new_or_not_in_crosswalk'))
+        / (count(*) filter (where is_current)) as new_plan_share
+from dim_plan_history
+group by state_code
+having count(*) filter (where is_current) > 0
+order by new_plan_share desc nulls last, state_code asc nulls last
+limit 20

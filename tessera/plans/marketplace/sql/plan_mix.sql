@@ -1,0 +1,6 @@
+select
+    metal_level,
+    count(*)::bigint as plan_count,
+    round(100.0 * count(*) / sum(count(*)) over (), 1)::double as plan_share_pct
+from dim_plan
+group by metal_level

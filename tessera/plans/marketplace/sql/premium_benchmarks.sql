@@ -1,0 +1,3 @@
+select age_band, metal_level, count(*)::bigint as premium_rows, avg(monthly_premium) as average_monthly_premium
+from premiums_with_plan
+group by age_band, metal_level

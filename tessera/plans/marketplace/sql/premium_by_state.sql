@@ -1,0 +1,5 @@
+select state_code, avg(monthly_premium) as average_monthly_premium, count(*)::bigint as premium_rows
+from fact_premium
+group by state_code
+order by average_monthly_premium desc nulls last, state_code asc nulls last
+limit 10

@@ -1,0 +1,7 @@
+select
+    metal_level,
+    quantile_cont(monthly_premium, 0.75) - quantile_cont(monthly_premium, 0.25) as premium_iqr,
+    quantile_cont(monthly_premium, 0.25) as p25_premium,
+    quantile_cont(monthly_premium, 0.75) as p75_premium
+from premiums_with_plan
+group by metal_level

@@ -1,0 +1,11 @@
+select
+    state_code,
+    avg(monthly_premium) as average_monthly_premium,
+    stddev_samp(monthly_premium) as premium_stddev,
+    min(monthly_premium) as min_premium,
+    max(monthly_premium) as max_premium,
+    count(*)::bigint as premium_rows
+from fact_premium
+group by state_code
+order by premium_stddev desc nulls last, state_code asc nulls last
+limit 10

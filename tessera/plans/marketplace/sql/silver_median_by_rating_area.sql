@@ -1,0 +1,6 @@
+select state_code, rating_area_id, median(monthly_premium)::double as median_silver_premium, count(*)::bigint as premium_rows
+from premiums_with_plan
+where metal_level = 'Silver'
+group by state_code, rating_area_id
+order by median_silver_premium desc nulls last, state_code asc nulls last, rating_area_id asc nulls last
+limit 20

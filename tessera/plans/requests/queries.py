@@ -18,9 +18,18 @@ from pyspark.sql.window import Window
 from tessera.operators.aggregates import asc, count_when, desc, median, rate, share, top_k
 from tessera.plans.requests.warehouse import ServiceRequests
 
-CLOSED = F.col("status") == "Closed"
-ROWS = F.count(F.lit(1))
-HOURS = F.col("response_hours")
+
+
+def _closed():
+    return F.col("status") == "Closed"
+
+
+def _rows():
+    return F.count(F.lit(1))
+
+
+def _hours():
+    return F.col("response_hours")
 
 
 def _fact(spark, root) -> DataFrame:
@@ -42,7 +51,7 @@ def dim_complaint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _count_by(spark, root, key: str, k: int | None) -> DataFrame:
-    agg = _fact(spark, root).groupBy(key).agg(ROWS.alias("request_count"))
+    agg = _fact(spark, root).groupBy(key).agg(_rows().alias("request_count"))
     order = (desc("request_count"), asc(key))
     return top_k(agg, k, *order) if k else agg.orderBy(*order)
 
@@ -74,7 +83,7 @@ def requests_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def _median_by(spark, root, keys: Sequence[str]) -> DataFrame:
     return _timed(spark, root).groupBy(*keys).agg(
-        median(HOURS).alias("median_response_hours"), ROWS.alias("closed_rows")
+        median(_hours()).alias("median_response_hours"), _rows().alias("closed_rows")
     )
 
 
@@ -91,7 +100,7 @@ def response_by_channel(spark: SparkSession, root: str) -> DataFrame:
 def response_mean_median_by_borough(spark: SparkSession, root: str) -> DataFrame:
     """Median and mean response hours and timed rows per borough."""
     return _timed(spark, root).groupBy("borough").agg(
-        median(HOURS).alias("median_response_hours"), F.avg(HOURS).alias("mean_response_hours"), ROWS.alias("closed_rows")
+        median(_hours()).alias("median_response_hours"), F.avg(_hours()).alias("mean_response_hours"), _rows().alias("closed_rows")
     )
 
 
@@ -99,7 +108,7 @@ def _closed_rate_by(spark, root, key: str, min_rows: int, k: int | None) -> Data
     agg = (
         _fact(spark, root)
         .groupBy(key)
-        .agg(share(CLOSED).alias("closed_rate"), ROWS.alias("request_count"))
+        .agg(share(_closed()).alias("closed_rate"), _rows().alias("request_count"))
         .where(F.col("request_count") >= min_rows)
     )
     order = (desc("closed_rate"), asc(key))
@@ -124,7 +133,7 @@ def resolution_by_agency(spark: SparkSession, root: str, min_rows: int = 1000, k
 def complaint_types_by_agency(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """Distinct complaint types and rows per agency; the k with most types."""
     agg = _fact(spark, root).groupBy("agency").agg(
-        F.count_distinct("complaint_type").alias("complaint_type_count"), ROWS.alias("request_count")
+        F.count_distinct("complaint_type").alias("complaint_type_count"), _rows().alias("request_count")
     )
     return top_k(agg, k, desc("complaint_type_count"), desc("request_count"), asc("agency"))
 
@@ -154,7 +163,7 @@ def slowest_agencies(spark: SparkSession, root: str, min_rows: int = 1000, k: in
     agg = (
         _timed(spark, root)
         .groupBy("agency")
-        .agg(F.avg(HOURS).alias("mean_response_hours"), median(HOURS).alias("median_response_hours"), ROWS.alias("closed_rows"))
+        .agg(F.avg(_hours()).alias("mean_response_hours"), median(_hours()).alias("median_response_hours"), _rows().alias("closed_rows"))
         .where(F.col("closed_rows") >= min_rows)
     )
     return top_k(agg, k, desc("mean_response_hours"), asc("agency"))
@@ -166,7 +175,7 @@ def _populations(spark: SparkSession) -> DataFrame:
 
 def requests_per_capita(spark: SparkSession, root: str) -> DataFrame:
     """Requests per 1,000 residents for each borough with a known population."""
-    per = _fact(spark, root).groupBy("borough").agg(ROWS.alias("request_count"))
+    per = _fact(spark, root).groupBy("borough").agg(_rows().alias("request_count"))
     return per.join(_populations(spark), "borough").select(
         "borough",
         "request_count",
@@ -178,7 +187,7 @@ def requests_per_capita(spark: SparkSession, root: str) -> DataFrame:
 def noise_per_capita(spark: SparkSession, root: str) -> DataFrame:
     """Noise complaints per 1,000 residents per borough."""
     noise = _fact(spark, root).where(F.col("complaint_type").startswith("Noise"))
-    per = noise.groupBy("borough").agg(ROWS.alias("noise_request_count"))
+    per = noise.groupBy("borough").agg(_rows().alias("noise_request_count"))
     return per.join(_populations(spark), "borough").select(
         "borough",
         "noise_request_count",
@@ -189,7 +198,7 @@ def noise_per_capita(spark: SparkSession, root: str) -> DataFrame:
 
 def borough_load_vs_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Per borough with a population: requests per 1,000 residents, closed share and rows."""
-    per = _fact(spark, root).groupBy("borough").agg(ROWS.alias("request_count"), share(CLOSED).alias("closed_rate"))
+    per = _fact(spark, root).groupBy("borough").agg(_rows().alias("request_count"), share(_closed()).alias("closed_rate"))
     return per.join(_populations(spark), "borough").select(
         "borough",
         (F.col("request_count") * 1000.0 / F.col("population_2020")).alias("requests_per_1k"),
@@ -200,7 +209,7 @@ def borough_load_vs_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def agency_share(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """Each agency's share of all rows, the total taken before the limit; the k largest."""
-    per = _fact(spark, root).groupBy("agency").agg(ROWS.alias("request_count"))
+    per = _fact(spark, root).groupBy("agency").agg(_rows().alias("request_count"))
     total = F.sum("request_count").over(Window.partitionBy())
     agg = per.withColumn("share", rate(F.col("request_count"), total))
     return top_k(agg, k, desc("request_count"), asc("agency"))
@@ -209,7 +218,7 @@ def agency_share(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 def monthly_requests(spark: SparkSession, root: str) -> DataFrame:
     """Request rows per creation month (month start; NULL creation times form one NULL month)."""
     month = F.date_trunc("month", F.col("created_at")).cast("timestamp_ntz")
-    return _fact(spark, root).groupBy(month.alias("month")).agg(ROWS.alias("request_count")).orderBy(asc("month"))
+    return _fact(spark, root).groupBy(month.alias("month")).agg(_rows().alias("request_count")).orderBy(asc("month"))
 
 
 def monthly_change(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +233,7 @@ def monthly_change(spark: SparkSession, root: str) -> DataFrame:
 def unresolved_by_complaint(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Rows with a status other than 'Closed' (NULL not counted) and all rows per complaint type."""
     agg = _fact(spark, root).groupBy("complaint_type").agg(
-        count_when(F.col("status").isNotNull() & ~CLOSED).alias("unresolved_count"), ROWS.alias("request_count")
+        count_when(F.col("status").isNotNull() & ~_closed()).alias("unresolved_count"), _rows().alias("request_count")
     )
     return top_k(agg, k, desc("unresolved_count"), asc("complaint_type"))
 
@@ -232,7 +241,7 @@ def unresolved_by_complaint(spark: SparkSession, root: str, k: int = 20) -> Data
 def unresolved_share_by_borough(spark: SparkSession, root: str) -> DataFrame:
     """Rows not closed (non-NULL status), all rows and their share per borough."""
     agg = _fact(spark, root).groupBy("borough").agg(
-        count_when(F.col("status").isNotNull() & ~CLOSED).alias("unresolved_count"), ROWS.alias("request_rows")
+        count_when(F.col("status").isNotNull() & ~_closed()).alias("unresolved_count"), _rows().alias("request_rows")
     )
     return agg.withColumn("unresolved_share", rate("unresolved_count", "request_rows"))
 
@@ -240,13 +249,13 @@ def unresolved_share_by_borough(spark: SparkSession, root: str) -> DataFrame:
 def online_share_by_borough(spark: SparkSession, root: str) -> DataFrame:
     """Rows and the share submitted through the ONLINE channel per borough."""
     return _fact(spark, root).groupBy("borough").agg(
-        ROWS.alias("request_count"), share(F.col("open_data_channel_type") == "ONLINE").alias("online_share")
+        _rows().alias("request_count"), share(F.col("open_data_channel_type") == "ONLINE").alias("online_share")
     )
 
 
 def top_complaint_by_borough(spark: SparkSession, root: str) -> DataFrame:
     """The most frequent complaint type per borough; ties go to the smallest type."""
-    per = _fact(spark, root).groupBy("borough", "complaint_type").agg(ROWS.alias("request_count"))
+    per = _fact(spark, root).groupBy("borough", "complaint_type").agg(_rows().alias("request_count"))
     w = Window.partitionBy("borough").orderBy(desc("request_count"), asc("complaint_type"))
     return per.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
@@ -260,14 +269,14 @@ def noise_vs_heat_response(spark: SparkSession, root: str) -> DataFrame:
     t = F.col("complaint_type")
     category = F.when(t.startswith("Noise"), NOISE).when(F.upper(t).contains("HEAT"), HEAT)
     rows = _timed(spark, root).withColumn("category", category).where(F.col("category").isNotNull())
-    return rows.groupBy("category").agg(median(HOURS).alias("median_response_hours"), ROWS.alias("closed_rows"))
+    return rows.groupBy("category").agg(median(_hours()).alias("median_response_hours"), _rows().alias("closed_rows"))
 
 
 def top_complaints_response(spark: SparkSession, root: str, n_types: int = 5) -> DataFrame:
     """Median response per borough over the most frequent complaint types of all rows."""
     top = requests_by_complaint(spark, root, n_types).select("complaint_type")
     rows = _timed(spark, root).join(F.broadcast(top), "complaint_type", "left_semi")
-    return rows.groupBy("borough").agg(median(HOURS).alias("median_response_hours"), ROWS.alias("closed_rows"))
+    return rows.groupBy("borough").agg(median(_hours()).alias("median_response_hours"), _rows().alias("closed_rows"))
 
 
 def response_skew(spark: SparkSession, root: str, min_rows: int = 1000, k: int = 20) -> DataFrame:
@@ -275,7 +284,7 @@ def response_skew(spark: SparkSession, root: str, min_rows: int = 1000, k: int =
     agg = (
         _timed(spark, root)
         .groupBy("complaint_type")
-        .agg(F.avg(HOURS).alias("mean_response_hours"), median(HOURS).alias("median_response_hours"), ROWS.alias("closed_rows"))
+        .agg(F.avg(_hours()).alias("mean_response_hours"), median(_hours()).alias("median_response_hours"), _rows().alias("closed_rows"))
         .where(F.col("closed_rows") >= min_rows)
         .select(
             "complaint_type",
@@ -291,7 +300,7 @@ def response_skew(spark: SparkSession, root: str, min_rows: int = 1000, k: int =
 def repeat_addresses(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Addresses (with borough) with the most request rows; the k largest."""
     rows = _fact(spark, root).where(F.col("incident_address").isNotNull())
-    agg = rows.groupBy("incident_address", "borough").agg(ROWS.alias("request_count"))
+    agg = rows.groupBy("incident_address", "borough").agg(_rows().alias("request_count"))
     return top_k(agg, k, desc("request_count"), asc("incident_address"), asc("borough"))
 
 
@@ -301,10 +310,10 @@ def request_measures(spark: SparkSession, root: str, by: Sequence[str] = ("borou
     if where is not None:
         f = f.where(where)
     return f.groupBy(*by).agg(
-        ROWS.alias("request_volume"),
-        median(HOURS).alias("median_response_hours"),
-        F.avg(HOURS).alias("mean_response_hours"),
-        share(CLOSED).alias("resolution_rate"),
+        _rows().alias("request_volume"),
+        median(_hours()).alias("median_response_hours"),
+        F.avg(_hours()).alias("mean_response_hours"),
+        share(_closed()).alias("resolution_rate"),
         share(F.col("open_data_channel_type") == "ONLINE").alias("online_share"),
     )
 
@@ -314,7 +323,7 @@ def request_ratios(spark: SparkSession, root: str, where=None) -> DataFrame:
     f = _fact(spark, root)
     if where is not None:
         f = f.where(where)
-    per = f.groupBy("borough", "agency").agg(ROWS.alias("request_count"))
+    per = f.groupBy("borough", "agency").agg(_rows().alias("request_count"))
     total = F.sum("request_count").over(Window.partitionBy())
     borough_rows = F.sum("request_count").over(Window.partitionBy("borough"))
     per = per.withColumn("agency_share", rate(F.col("request_count"), total)).withColumn("_borough_rows", borough_rows)
