@@ -36,8 +36,11 @@ def spark():
 def tables(spark, tmp_path):
     """Write small in-memory tables as a data root: tables({"name": (rows, schema)}) -> root path."""
 
+    made = []
+
     def make(spec: dict) -> str:
-        root = tmp_path / "root"
+        made.append(spec)
+        root = tmp_path / f"root{len(made)}"
         for name, (rows, schema) in spec.items():
             spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(root / f"{name}.parquet"))
         return str(root)
