@@ -14,9 +14,17 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The Unicode space separators (category Zs): space, no-break space, ogham space mark, en quad
+# through hair space, narrow no-break space, medium mathematical space, ideographic space.
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
+
+
 def trim_spaces(c: str | Column) -> Column:
     """Trim Unicode space separators (ordinary and no-break spaces) from both ends; tabs stay."""
-    return F.regexp_replace(col(c), r"^\p{Zs}+|\p{Zs}+\z", "")
+    return F.btrim(col(c), F.lit(SPACE_SEPARATORS))
 
 
 def strip_ws(c: str | Column) -> Column:
@@ -52,10 +60,8 @@ def whole_int(c: str | Column) -> Column:
 def ymd_date(c: str | Column) -> Column:
     """Dates written year-month-day with '-' or '/' separators; anything else is NULL."""
     t = trim_spaces(c)
-    return F.when(
-        t.rlike(r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"),
-        F.try_to_date(F.regexp_replace(t, "/", "-"), "yyyy-MM-dd"),
-    )
+    shaped = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") | t.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$")
+    return F.when(shaped, F.translate(t, "/", "-").try_cast("date"))
 
 
 def timestamp_seconds(c: str | Column) -> Column:

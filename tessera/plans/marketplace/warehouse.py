@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.marketplace import marts as M
 from tessera.plans.marketplace import staging as S
-from tessera.sources.tables import MARKETPLACE_TABLES, read_table, write_new
+from tessera.sources.tables import read_table, write_new
 
 MART_NAMES = (
     "dim_issuer",
@@ -31,6 +31,20 @@ MART_NAMES = (
 )
 
 
+class LazyTables(dict):
+    """Raw tables of a data root, opened on first access."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__()
+        self.spark = spark
+        self.root = root
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = read_table(self.spark, self.root, name)
+        self[name] = df
+        return df
+
+
 class Marketplace:
     """Raw tables in, staged views and star-schema marts out (all lazy)."""
 
@@ -41,8 +55,8 @@ class Marketplace:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Marketplace":
-        names = (*MARKETPLACE_TABLES, "county_lookup")
-        return cls(spark, {n: read_table(spark, root, n) for n in names})
+        """Bind the raw tables of a data root; each is opened only when a mart needs it."""
+        return cls(spark, LazyTables(spark, root))
 
     @classmethod
     def from_marts(cls, spark: SparkSession, path: str) -> "Marketplace":

@@ -32,7 +32,21 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a data root, read lazily so filters and column pruning reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A Parquet row group is the smallest unit a reader can split, so a small table written as one
+    row group is scanned by one task. Row-wise cleaning after the scan is CPU-bound; a round-robin
+    repartition lets every core share it. Large inputs already have many partitions and pass
+    through untouched, so this never adds a shuffle to a big scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_csv_strict(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
