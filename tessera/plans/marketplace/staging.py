@@ -109,22 +109,23 @@ def stage_service_areas(raw: DataFrame) -> DataFrame:
     )
 
 
-# Raw crosswalk column -> staged name, in file order.
+# Raw crosswalk column -> staged name: the columns every consumer relies on first, then the
+# remaining columns in file order.
 CROSSWALK_COLUMNS = (
-    ("DentalPlan", "dental_plan"),
     ("PlanID_2025", "plan_id_2025"),
     ("IssuerID_2025", "issuer_id_2025"),
-    ("MultistatePlan_2025", "multistate_plan_2025"),
     ("MetalLevel_2025", "metal_level_2025"),
-    ("ChildAdultOnly_2025", "child_adult_only_2025"),
     ("FIPSCode", "fips_code"),
     ("ZipCode", "zip_code"),
     ("CrosswalkLevel", "crosswalk_level"),
     ("ReasonForCrosswalk", "reason_for_crosswalk"),
     ("PlanID_2026", "plan_id_2026"),
     ("IssuerID_2026", "issuer_id_2026"),
-    ("MultistatePlan_2026", "multistate_plan_2026"),
     ("MetalLevel_2026", "metal_level_2026"),
+    ("DentalPlan", "dental_plan"),
+    ("MultistatePlan_2025", "multistate_plan_2025"),
+    ("ChildAdultOnly_2025", "child_adult_only_2025"),
+    ("MultistatePlan_2026", "multistate_plan_2026"),
     ("ChildAdultOnly_2026", "child_adult_only_2026"),
     ("AgeOffPlanID_2026", "age_off_plan_id_2026"),
     ("IssuerID_AgeOff2026", "issuer_id_age_off_2026"),
