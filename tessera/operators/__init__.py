@@ -1 +1 @@
-"""Generic DataFrame operators: aggregates and ranking, profiling, data checks."""
+"""Generic DataFrame operators: aggregates and ranking, profiling, data checks, join-side strategy."""

@@ -1,0 +1,26 @@
+"""Join-side strategy for sides whose size Spark cannot estimate.
+
+Catalyst sizes a join side from file statistics, which are good for scans and filters but badly
+low after ``explode``/``inline`` or a checkpoint: a generated table of millions of rows can look
+like a few kilobytes and be broadcast to every executor. For such joins the small side is counted
+first (it is materialized, so the count is cheap) and broadcast only under a row bound; beyond
+the bound both sides are shuffled and merged on the join keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side that may be copied to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` hinted for a broadcast join when it has at most ``max_rows`` rows, else for a sort-merge join.
+
+    Counting runs a job, so ``side`` should already be materialized (checkpointed or a written
+    table); only ``max_rows + 1`` rows are ever counted.
+    """
+    rows = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if rows <= max_rows else side.hint("merge")

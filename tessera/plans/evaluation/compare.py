@@ -230,7 +230,7 @@ def numeric_error_of(c: Comparison) -> DataFrame:
 
 def numeric_error(spark: SparkSession, root: str) -> DataFrame:
     """Relative, absolute and symmetric percentage errors of predicted numbers against gold."""
-    return numeric_error_of(Comparison.read(spark, root))
+    return numeric_error_of(Comparison.read(spark, root, materialize=True))
 
 
 def compatible_match_of(c: Comparison) -> DataFrame:
@@ -250,7 +250,7 @@ def compatible_match_of(c: Comparison) -> DataFrame:
 
 def compatible_match(spark: SparkSession, root: str) -> DataFrame:
     """Same row count, every predicted key in gold, and every compared number equal (at least one)."""
-    return compatible_match_of(Comparison.read(spark, root))
+    return compatible_match_of(Comparison.read(spark, root, materialize=True))
 
 
 # A number as written in prose: optional sign and '$', digits with thousands commas, decimals, '%'.
