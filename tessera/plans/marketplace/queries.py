@@ -25,7 +25,7 @@ DISCONTINUED = "discontinued_or_no_2026_crosswalk"
 CROSSWALKED = "crosswalked_from_prior_plan"
 
 
-def _premiums_with_plan(m: Marketplace, *plan_cols: str) -> DataFrame:
+def premiums_with_plan(m: Marketplace, *plan_cols: str) -> DataFrame:
     """Premium rows with the named plan attributes (inner join on plan_key)."""
     p = m.dim_plan.select(F.col("plan_key").alias("p_key"), *[F.col(c).alias(f"p_{c}") for c in plan_cols])
     f = m.fact_premium
@@ -35,7 +35,7 @@ def _premiums_with_plan(m: Marketplace, *plan_cols: str) -> DataFrame:
     return joined.drop("p_key")
 
 
-def _county_markets(m: Marketplace) -> DataFrame:
+def county_markets(m: Marketplace) -> DataFrame:
     """Availability rows of county geographies (inner join on geography_key)."""
     g = m.dim_geography.where(F.col("geography_type") == "service_area_county").select(
         F.col("geography_key").alias("g_key")
@@ -57,7 +57,7 @@ def premium_by_state(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def silver_median_by_state(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Median Silver monthly premium and rows per state; the k highest."""
-    rows = _premiums_with_plan(Marketplace.read(spark, root), "metal_level").where(F.col("metal_level") == "Silver")
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level").where(F.col("metal_level") == "Silver")
     agg = rows.groupBy("state_code").agg(
         median("monthly_premium").alias("median_silver_premium"), F.count(F.lit(1)).alias("premium_rows")
     )
@@ -66,7 +66,7 @@ def silver_median_by_state(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 def premium_by_metal(spark: SparkSession, root: str) -> DataFrame:
     """Mean monthly premium and rows per metal level."""
-    rows = _premiums_with_plan(Marketplace.read(spark, root), "metal_level")
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level")
     agg = rows.groupBy("metal_level").agg(
         F.avg("monthly_premium").alias("average_monthly_premium"), F.count(F.lit(1)).alias("premium_rows")
     )
@@ -129,7 +129,7 @@ def issuer_non_continuity(spark: SparkSession, root: str, min_rows: int = 5, k:
 
 def _market_counts(m: Marketplace) -> DataFrame:
     return (
-        _county_markets(m)
+        county_markets(m)
         .groupBy("state_code", "county_name", "service_area_id")
         .agg(F.count_distinct("issuer_key").alias("issuer_count"), F.count_distinct("plan_key").alias("plan_count"))
     )
@@ -241,7 +241,7 @@ def oop_max_by_plan_type(spark: SparkSession, root: str) -> DataFrame:
 def silver_median_by_issuer(spark: SparkSession, root: str, min_rows: int = 20, k: int = 20) -> DataFrame:
     """Median Silver premium per state and issuer name, for issuers with enough rows."""
     m = Marketplace.read(spark, root)
-    rows = _premiums_with_plan(m, "metal_level").where(F.col("metal_level") == "Silver")
+    rows = premiums_with_plan(m, "metal_level").where(F.col("metal_level") == "Silver")
     i = m.dim_issuer.select(F.col("issuer_key").alias("i_key"), "issuer_name")
     agg = (
         rows.join(i, rows.issuer_key == i.i_key)
@@ -285,7 +285,7 @@ def plans_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_median_by_rating_area(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Median Silver monthly premium and rows per state and rating area; the k highest."""
-    rows = _premiums_with_plan(Marketplace.read(spark, root), "metal_level").where(F.col("metal_level") == "Silver")
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level").where(F.col("metal_level") == "Silver")
     agg = rows.groupBy("state_code", "rating_area_id").agg(
         median("monthly_premium").alias("median_silver_premium"), F.count(F.lit(1)).alias("premium_rows")
     )
@@ -294,7 +294,7 @@ def silver_median_by_rating_area(spark: SparkSession, root: str, k: int = 20) ->
 
 def gold_silver_gap(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Gold minus Silver mean premium in states having both; conditional means replace a self-join."""
-    rows = _premiums_with_plan(Marketplace.read(spark, root), "metal_level").where(
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level").where(
         F.col("metal_level").isin("Gold", "Silver")
     )
     p = F.col("monthly_premium")
@@ -361,7 +361,7 @@ def new_plan_share(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def premium_iqr(spark: SparkSession, root: str) -> DataFrame:
     """Interquartile range of monthly premium per metal level (interpolated quantiles)."""
-    rows = _premiums_with_plan(Marketplace.read(spark, root), "metal_level")
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level")
     agg = rows.groupBy("metal_level").agg(
         quantile("monthly_premium", 0.25).alias("p25_premium"), quantile("monthly_premium", 0.75).alias("p75_premium")
     )
@@ -414,7 +414,7 @@ def metal_premium_vs_state(spark: SparkSession, root: str) -> DataFrame:
 
     The window runs over the already aggregated (state, metal) rows, a handful per state.
     """
-    rows = _premiums_with_plan(Marketplace.read(spark, root), "metal_level")
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level")
     per_metal = rows.groupBy("state_code", "metal_level").agg(F.avg("monthly_premium").alias("metal_average_premium"))
     bench = F.avg("metal_average_premium").over(Window.partitionBy("state_code"))
     return per_metal.withColumn("state_benchmark", bench).withColumn(
@@ -424,7 +424,7 @@ def metal_premium_vs_state(spark: SparkSession, root: str) -> DataFrame:
 
 def premium_difference_by_metal(spark: SparkSession, root: str, benchmark: str = "state") -> DataFrame:
     """Metal mean premium minus a benchmark: the state mean ('state'), Silver ('silver') or all rows ('overall')."""
-    rows = _premiums_with_plan(Marketplace.read(spark, root), "metal_level")
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level")
     p = F.col("monthly_premium")
     if benchmark == "overall":
         per_metal = rows.groupBy("metal_level").agg(F.avg(p).alias("metal_average_premium"))
@@ -495,7 +495,7 @@ def issuer_churn(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def premium_benchmarks(spark: SparkSession, root: str, by: tuple[str, ...] = ("age_band", "metal_level")) -> DataFrame:
     """Mean monthly premium and rows per age band and metal level (or another premium slice)."""
-    rows = _premiums_with_plan(Marketplace.read(spark, root), "metal_level")
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level")
     return rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("premium_rows"), F.avg("monthly_premium").alias("average_monthly_premium")
     )

@@ -1,0 +1,8 @@
+select
+    state_code,
+    continuity_status,
+    count(*)::bigint as history_rows
+from dim_plan_history
+group by state_code, continuity_status
+order by history_rows desc, state_code asc nulls last, continuity_status asc nulls last
+limit 20

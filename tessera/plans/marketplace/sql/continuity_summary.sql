@@ -1,0 +1,7 @@
+select
+    continuity_status,
+    count(*)::bigint as history_rows,
+    count(distinct current_plan_id)::bigint as current_plan_count,
+    count(distinct previous_plan_id)::bigint as previous_plan_count
+from dim_plan_history
+group by continuity_status

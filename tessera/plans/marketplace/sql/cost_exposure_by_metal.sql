@@ -1,0 +1,7 @@
+select
+    metal_level,
+    count(*)::bigint as plan_count,
+    avg(medical_deductible_integrated) as average_deductible,
+    avg(medical_oop_max_integrated) as average_out_of_pocket_maximum
+from dim_plan
+group by metal_level

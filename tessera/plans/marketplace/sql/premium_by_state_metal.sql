@@ -1,0 +1,7 @@
+select
+    state_code,
+    metal_level,
+    avg(monthly_premium) as average_monthly_premium,
+    count(*)::bigint as premium_rows
+from premiums_with_plan
+group by state_code, metal_level

@@ -1,0 +1,7 @@
+select
+    metal_level,
+    count(*)::bigint as premium_rows,
+    avg(monthly_premium) as average_monthly_premium,
+    quantile_cont(monthly_premium, 0.5) as median_monthly_premium
+from premiums_with_plan
+group by metal_level
