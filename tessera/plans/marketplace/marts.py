@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import hashed_key, or_blank, trim_spaces
+from tessera.operators.joins import bounded_broadcast
 from tessera.plans.marketplace.staging import AGE_BANDS
 
 PLAN_ATTRIBUTES = (
@@ -171,9 +172,10 @@ def resolve_counties(geo: DataFrame, counties: DataFrame) -> DataFrame:
     """Look up each county geography in the county table of its state.
 
     A 4-5 digit value matches the full FIPS, 1-3 digits the county FIPS (both zero-padded), anything
-    else the case-folded county name. The lookup is a fixed-size reference table (a few thousand
-    counties at most), so it is broadcast and the state equality stays a hash key with the
-    alternatives as a residual condition.
+    else the case-folded county name. The state equality is the hash key and the alternatives are a
+    residual condition. The lookup is a reference table of a few thousand counties, so it is
+    broadcast once its row count is checked; a lookup beyond the bound is shuffled and merged on
+    the state instead.
     """
     lk = prepare_counties(counties)
     raw = trim_spaces(F.col("county_name"))
@@ -186,7 +188,7 @@ def resolve_counties(geo: DataFrame, counties: DataFrame) -> DataFrame:
             | (F.lower(F.col("county_name")) == F.lower(F.col("lk_county_name")))
         )
     )
-    joined = geo.join(F.broadcast(lk), cond, "left")
+    joined = geo.join(bounded_broadcast(lk), cond, "left")
     return joined.select(
         *[F.col(c) for c in geo.columns],
         F.col("lk_full_fips").alias("county_fips"),

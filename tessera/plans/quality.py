@@ -11,13 +11,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions import timestamp_seconds
 from tessera.operators import checks as C
 from tessera.operators import profiling as P
-from tessera.plans.marketplace.warehouse import Marketplace
-from tessera.sources.tables import MARKETPLACE_TABLES, output_root, read_table, table_path, write_new
+from tessera import sources as S
+from tessera.plans.marketplace.warehouse import MART_NAMES, Marketplace
+from tessera.sources.tables import MARKETPLACE_TABLES, cut_lineage, output_root, read_table, table_path, write_new
 
 PROFILED_TABLES = (*MARKETPLACE_TABLES, "service_requests")
 
@@ -252,7 +254,10 @@ def check_non_negative_premiums(spark: SparkSession, root: str) -> DataFrame:
 
 def check_quality_join_flags(spark: SparkSession, root: str) -> DataFrame:
     """Quality rows flagged as joined whose plan key is NULL or absent from the plan dimension."""
-    m = Marketplace.read(spark, root)
+    return _unresolved_quality_joins(Marketplace.read(spark, root))
+
+
+def _unresolved_quality_joins(m: Marketplace) -> DataFrame:
     flagged = m.fact_plan_quality_rating.where(F.col("joins_to_dim_plan"))
     keys = m.dim_plan.select(F.col("plan_key").alias("__k")).distinct()
     missing = flagged.join(keys, flagged.plan_key == keys["__k"], "left_anti")
@@ -272,3 +277,72 @@ def check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.where(F.col("null_rows") > 0)
+
+
+# Tables whose files a run's manifest covers: the raw inputs of both warehouses and the evaluation inputs.
+MANIFEST_TABLES = (*PROFILED_TABLES, "county_lookup", "eval_questions", "answer_runs", "metric_catalog", "review_ratings")
+
+
+def file_manifest(spark: SparkSession, root: str, tables=MANIFEST_TABLES) -> DataFrame:
+    """Relative path, size and SHA-256 of every data file of the input tables under ``root``."""
+    return S.file_manifest(spark, root, tables)
+
+
+def check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """One status row per declared mart test, with its violation count and how many tests pass.
+
+    Every mart is built once and cut from its lineage in the cluster's checkpoint folder before the
+    tests read it. Without that, each test would rebuild the marts it reads, because tests that prune
+    different columns share no exchange. Row tests (not-null keys and the non-negative premium) are
+    fused into one aggregate per mart. Unique keys and relationships are grouped and anti-joined
+    checks, as in the single-test jobs. A test passes when it finds no violations: NULL keys for
+    not-null, repeated key values for unique, orphan key values for relationships, rows for the
+    other tests.
+    """
+    built = Marketplace.read(spark, root)
+    m = Marketplace(spark, {}, {name: cut_lineage(built.mart(name)) for name in MART_NAMES})
+
+    def status_row(df: DataFrame, name: str, kind: str, table: str, column: str | None) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(name).alias("test_name"),
+            F.lit(kind).alias("test_type"),
+            F.lit(table).alias("table_name"),
+            F.lit(column).cast("string").alias("column_name"),
+            "violations",
+        )
+
+    frames = []
+    for table, column in MART_KEYS:
+        checks = [(f"not_null_{table}_{column}", "not_null", column, F.col(column).isNull())]
+        if table == "fact_premium":
+            checks.append(("non_negative_fact_premium_monthly_premium", "non_negative", "monthly_premium", F.col("monthly_premium") < 0))
+        fused = m.mart(table).agg(*[F.count_if(flag).alias(name) for name, _, _, flag in checks])
+        frames.extend(
+            fused.select(
+                F.lit(name).alias("test_name"),
+                F.lit(kind).alias("test_type"),
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(name).alias("violations"),
+            )
+            for name, kind, column, _ in checks
+        )
+        frames.append(status_row(C.unique_violations(m.mart(table), column), f"unique_{table}_{column}", "unique", table, column))
+    for child, column, parent, field in RELATIONSHIPS:
+        orphans = C.relationship_violations(m.mart(child), column, m.mart(parent), field)
+        frames.append(status_row(orphans, f"relationships_{child}_{column}", "relationships", child, column))
+    metal = C.accepted_values_violations(m.dim_plan, "metal_level", ACCEPTED_METAL_LEVELS)
+    frames.append(status_row(metal, "accepted_values_dim_plan_metal_level", "accepted_values", "dim_plan", "metal_level"))
+    flags = _unresolved_quality_joins(m)
+    frames.append(status_row(flags, "flagged_joins_fact_plan_quality_rating", "flagged_joins", "fact_plan_quality_rating", "plan_key"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    passed = F.col("violations") == 0
+    # One row per declared test, so the window over all rows holds a few dozen rows.
+    return out.select(
+        "*",
+        F.when(passed, "pass").otherwise("fail").alias("status"),
+        F.count_if(passed).over(Window.partitionBy()).alias("tests_passing"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("tests_declared"),
+    )

@@ -1,5 +1,6 @@
 """Reading raw tables, writing run outputs, load audits and file manifests."""
 
+from tessera.sources.manifest import file_manifest, verify_manifest
 from tessera.sources.tables import (
     MARKETPLACE_TABLES,
     cut_lineage,
@@ -15,11 +16,13 @@ from tessera.sources.tables import (
 __all__ = [
     "MARKETPLACE_TABLES",
     "cut_lineage",
+    "file_manifest",
     "output_root",
     "read_csv_lenient",
     "read_csv_strict",
     "read_csv_union_by_name",
     "read_table",
     "table_path",
+    "verify_manifest",
     "write_new",
 ]
