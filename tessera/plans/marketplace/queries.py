@@ -73,6 +73,23 @@ def premium_by_metal(spark: SparkSession, root: str) -> DataFrame:
     return agg.orderBy(desc("average_monthly_premium"), asc("metal_level"))
 
 
+def premium_age_curve(spark: SparkSession, root: str, base_band: str = "21-29") -> DataFrame:
+    """Mean monthly premium and rows per metal level and age band, and each band's ratio to ``base_band``.
+
+    The ratio is the age-rating curve of a metal: what a band pays relative to young adults on the
+    same metal (NULL when the metal has no ``base_band`` rows or their mean is zero). The group-by
+    has at most a few dozen groups, so the per-metal window runs on the aggregated rows only.
+    """
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level")
+    agg = rows.groupBy("metal_level", "age_band").agg(
+        F.count(F.lit(1)).alias("premium_rows"), F.avg("monthly_premium").alias("average_monthly_premium")
+    )
+    base = F.max(F.when(F.col("age_band") == base_band, F.col("average_monthly_premium"))).over(
+        Window.partitionBy("metal_level")
+    )
+    return agg.select("*", F.try_divide(F.col("average_monthly_premium"), base).alias("ratio_to_base_band"))
+
+
 def issuers_by_state(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Distinct issuers offering plans per state; the k largest."""
     a = Marketplace.read(spark, root).fact_plan_availability

@@ -1,0 +1,11 @@
+, curve as (
+    select metal_level, age_band, count(*)::bigint as premium_rows, avg(monthly_premium) as average_monthly_premium
+    from premiums_with_plan
+    group by metal_level, age_band
+)
+select
+    *,
+    average_monthly_premium
+        / nullif(max(case when age_band = '21-29' then average_monthly_premium end) over (partition by metal_level), 0)
+        as ratio_to_base_band
+from curve
