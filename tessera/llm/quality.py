@@ -167,3 +167,14 @@ def score_quality(docs: DataFrame, model: PassageModel, threshold: float = 0.3)
 
     scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, model: PassageModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``threshold`` or more."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in slices(batch):
+                yield part.filter(pa.array(model.score(*encode_passages(data, offsets)) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
