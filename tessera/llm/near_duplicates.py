@@ -3,7 +3,7 @@
 Each text is a set of five-word shingles. One hash per shingle fills all bins of a signature at once; empty
 bins copy a filled one, chosen by a hash of the bin and the attempt, so sparse texts keep unbiased signatures.
 Bands of bins form buckets. Texts that share a bucket are compared with its centre only, so a bucket makes a star and
-not all pairs. Buckets whose texts are still apart after that go through an exact prefix join: two sets that
+not all pairs; a few turns with other centres follow. Buckets whose texts are still apart after that go through an exact prefix join: two sets that
 overlap enough share one of their rarest shingles, whatever the order, so no link is lost, and a passage that many
 texts have in common proposes nothing.
 """
@@ -24,6 +24,8 @@ from tessera.llm.words import Words, ragged, run_hashes, scramble, slices, split
 SHINGLE = 5
 BINS = 128
 BAND = 4
+#: Times that buckets with several groups are compared with another centre before the exact join.
+TURNS = 2
 _SIGNATURE = "doc_id long, text_key long, n_shingles long, node long, buckets array<long>"
 
 
@@ -150,8 +152,9 @@ def _rarest(percent: int, rank: np.ndarray):
                         rows.column("node").take(owner),
                         rows.column("component").take(owner),
                         pa.array(sizes).take(owner),
+                        pa.array((sizes[np.repeat(np.arange(len(sizes)), sizes)] - place)[chosen]),
                     ],
-                    ["shingle", "node", "component", "size"],
+                    ["shingle", "node", "component", "size", "rest"],
                 )
 
     return prefixes
@@ -171,29 +174,41 @@ def _stars(shared: DataFrame) -> DataFrame:
     centre = shared.join(weight, "node").groupBy("bucket").agg(
         F.max(F.struct("weight", "node")).getField("node").alias("centre")
     )
-    return (
-        shared.join(centre, "bucket")
-        .where("node <> centre")
-        .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
-        .distinct()
-    )
+    return _pairs(shared.join(centre, "bucket").where("node <> centre"), "centre")
 
 
-def _apart(shared: DataFrame, texts: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs still to compare: both in buckets that hold several components, and with a rare shingle in common."""
+def _pairs(rows: DataFrame, other: str) -> DataFrame:
+    return rows.select(F.greatest("node", other).alias("a"), F.least("node", other).alias("b")).distinct()
+
+
+def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, each with its component."""
     placed = shared.join(found, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    nodes = placed.join(mixed.where("low < high"), "bucket").select("node", "component").distinct()
-    open_texts = stored(texts.join(nodes, "node"))
+    return placed.join(mixed.where("low < high").select("bucket"), "bucket")
+
+
+def _more_stars(mixed: DataFrame, turn: int) -> DataFrame:
+    """Stars round other centres, drawn anew in each turn, between components only."""
+    drawn = F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node", "component")
+    centre = mixed.groupBy("bucket").agg(F.max(drawn).alias("centre"))
+    apart = mixed.join(centre, "bucket").where("component <> centre.component")
+    return _pairs(apart.select("node", F.col("centre.node").alias("centre")), "centre")
+
+
+def _apart(mixed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs still to compare: both in buckets that hold several components, and with a rare shingle in common."""
+    open_texts = stored(texts.join(mixed.select("node", "component").distinct(), "node"))
     counts = open_texts.select("text").mapInArrow(_cell_counts, "cell long, n long").groupBy("cell").agg(F.sum("n"))
     rank = np.zeros(CELLS, np.int64)
     for cell, n in counts.toLocalIterator():  # CELLS rows at most
         rank[cell] = n
     rare = stored(
         open_texts.select("node", "component", "text").mapInArrow(
-            _rarest(percent, np.log2(rank + 1).astype(np.uint8)), "shingle long, node long, component long, size long"
+            _rarest(percent, np.log2(rank + 1).astype(np.uint8)),
+            "shingle long, node long, component long, size long, rest long",
         )
     )
     # pairs within the shingle's main component need no comparison, so one side leaves it out
@@ -206,14 +221,14 @@ def _apart(shared: DataFrame, texts: DataFrame, found: DataFrame, percent: int)
     )
     split = rare.join(main, "shingle")
     other = split.where("component <> main").select(
-        "shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size"))
+        "shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "rest"))
     )
-    return (
+    # what is left of both sets from their first common shingle on must be enough for the overlap
+    return _pairs(
         split.join(other, "shingle")
         .where("component <> component_b")
-        .where(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b)")
-        .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b"))
-        .distinct()
+        .where(f"{100 + percent} * least(rest, rest_b) >= {percent} * (size + size_b)"),
+        "node_b",
     )
 
 
@@ -241,9 +256,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("node", "text")
     )
     links = stored(_verified(_stars(shared), texts, percent))
-    first = stored(components(links))
-    more = _verified(_apart(shared, texts, first, percent), texts, percent)
-    groups = components(links.unionByName(more))
+    for turn in range(TURNS):
+        mixed = stored(_mixed(shared, components(links)))
+        links = stored(links.unionByName(_verified(_more_stars(mixed, turn), texts, percent)))
+    mixed = stored(_mixed(shared, components(links)))
+    groups = components(links.unionByName(_verified(_apart(mixed, texts, percent), texts, percent)))
     smallest = (
         signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         .join(groups, "node", "left")
