@@ -94,12 +94,13 @@ _NUMBER_TEXT = r"(?i)^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infi
 
 
 def cell_number(c: str | Column) -> Column:
-    """A result cell as a number: trim, drop '$' and ',', a trailing '%' divides by 100; else NULL."""
+    """A result cell as a number: trim, drop '$' and ',', a trailing '%' divides by 100; else, and if not finite, NULL."""
     s = F.regexp_replace(strip_ws(c), r"[$,]", "")
     pct = s.endswith("%")
     body = strip_ws(F.when(pct, s.substr(F.lit(1), F.length(s) - 1)).otherwise(s))
     value = F.when(body.rlike(_NUMBER_TEXT), body.try_cast("double"))
-    return F.when(pct, value / 100.0).otherwise(value)
+    finite = F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+    return F.when(pct, finite / 100.0).otherwise(finite)
 
 
 def cell_text(c: str | Column) -> Column:

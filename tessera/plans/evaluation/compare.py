@@ -61,14 +61,30 @@ def _strict(c: Comparison, cols: DataFrame) -> DataFrame:
 
     def signed(df: DataFrame, side: str) -> DataFrame:
         block, nums = _row_signature(F.col("m"), F.col("gold_cols"))
-        df = df.select("run_id", "row_idx", block.alias("block"), nums.alias("nums"))
-        w = Window.partitionBy("run_id", "block").orderBy("nums", "row_idx")
-        return df.select(
-            "run_id", "block", F.row_number().over(w).alias("slot"), F.col("nums").alias(f"{side}_nums")
-        )
-
-    p, g = signed(pred, "p"), signed(gold, "g")
-    pairs = p.join(g, ["run_id", "block", "slot"], "full_outer")
+        return df.select("run_id", "row_idx", F.lit(side).alias("side"), block.alias("block"), nums.alias("nums"))
+
+    # numbers of one column closer than the tolerance form a step; rows on the same steps are pairs
+    row = ["run_id", "block", "side", "row_idx"]
+    rows = signed(pred, "p").unionByName(signed(gold, "g"))
+    ordered = Window.partitionBy("run_id", "block", "place").orderBy("number")
+    number = F.col("number")
+    rises = F.when(~numbers_close(number, F.lag(number).over(ordered)), 1).otherwise(0)
+    steps = (
+        rows.select(*row, F.posexplode("nums").alias("place", "number"))
+        .withColumn("rises", rises)
+        .withColumn("step", F.sum("rises").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*row)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "step"))).alias("steps"))
+    )
+    none = F.array().cast("array<struct<place:int,step:bigint>>")
+    stepped = rows.join(steps, row, "left").withColumn("steps", F.coalesce("steps", none))
+    alike = Window.partitionBy("run_id", "block", "steps", "side").orderBy("nums", "row_idx")
+    stepped = stepped.withColumn("slot", F.row_number().over(alike))
+    p, g = (
+        stepped.where(F.col("side") == side).select("run_id", "block", "steps", "slot", F.col("nums").alias(f"{side}_nums"))
+        for side in "pg"
+    )
+    pairs = p.join(g, ["run_id", "block", "steps", "slot"], "full_outer")
     ok = (
         F.col("p_nums").isNotNull()
         & F.col("g_nums").isNotNull()
@@ -182,8 +198,9 @@ def _numeric_pairs(c: Comparison) -> tuple[DataFrame, DataFrame]:
     kp = c.keyed_pred.join(keyed_runs, "run_id", "left_semi").select("run_id", "key", F.col("m").alias("pm"))
     keyed = kp.join(last_gold, ["run_id", "key"], "left")
     missing = keyed.groupBy("run_id").agg(F.count_if(F.col("gm").isNull()).alias("missing_keys"))
-    # positional pairing when no predicted dimension is mapped and the row counts agree
-    pos_runs = a.where(F.size("pred_dims") == 0).join(sizes, "run_id").where(
+    # positional pairing when neither side has a dimension column and the row counts agree
+    dims = c.pred_roles.select("run_id", "is_dim").unionByName(c.gold_roles.select("run_id", "is_dim")).where("is_dim")
+    pos_runs = a.join(dims, "run_id", "left_anti").join(sizes, "run_id").where(
         F.col("pred_rows") == F.col("gold_rows")
     ).select("run_id", "question_id")
     pp = c.pred_rows.join(pos_runs.select("run_id"), "run_id", "left_semi").select(
@@ -339,7 +356,7 @@ def label_support(spark: SparkSession, root: str) -> DataFrame:
 FORBIDDEN_KEYWORDS = ("insert", "update", "delete", "drop", "alter", "create", "attach", "copy", "pragma")
 SERVICE_REQUEST_TABLES = ("fact_service_request", "dim_agency", "dim_complaint", "dim_borough")
 TABLE_REFERENCE = r"(?i)\b(?:from|join)\s+([A-Za-z_][A-Za-z0-9_.]*)"
-CTE_NAME = r"(?i)(?:with|,)\s+([A-Za-z_][A-Za-z0-9_]*)\s+as\s*\("
+CTE_NAME = r"(?i)(?:\bwith\s+(?:recursive\s+)?|,\s*)([A-Za-z_][A-Za-z0-9_]*)\s*(?:\([^()]*\)\s*)?\bas\s*\("
 
 
 def audit_query_log(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import hashed_key, or_blank, trim_spaces
-from tessera.operators.joins import bounded_broadcast
 from tessera.plans.marketplace.staging import AGE_BANDS
 
 PLAN_ATTRIBUTES = (
@@ -179,16 +178,20 @@ def resolve_counties(geo: DataFrame, counties: DataFrame) -> DataFrame:
     """
     lk = prepare_counties(counties)
     raw = trim_spaces(F.col("county_name"))
-    cond = (
-        (F.col("geography_type") == "service_area_county")
-        & (F.col("state_code") == F.col("lk_state_code"))
-        & (
-            (raw.rlike(r"^[0-9]{4,5}$") & (F.lpad(raw, 5, "0") == F.col("lk_full_fips")))
-            | (raw.rlike(r"^[0-9]{1,3}$") & (F.lpad(raw, 3, "0") == F.col("lk_county_fips")))
-            | (F.lower(F.col("county_name")) == F.lower(F.col("lk_county_name")))
-        )
+    # the form of the raw value says which code or name of the lookup it holds
+    key = (
+        F.when(raw.rlike(r"^[0-9]{4,5}$"), F.concat(F.lit("full "), F.lpad(raw, 5, "0")))
+        .when(raw.rlike(r"^[0-9]{1,3}$"), F.concat(F.lit("county "), F.lpad(raw, 3, "0")))
+        .otherwise(F.concat(F.lit("name "), F.lower("county_name")))
+    )
+    keys = F.array(
+        F.concat(F.lit("full "), "lk_full_fips"),
+        F.concat(F.lit("county "), "lk_county_fips"),
+        F.concat(F.lit("name "), F.lower("lk_county_name")),
     )
-    joined = geo.join(bounded_broadcast(lk), cond, "left")
+    keyed = geo.withColumn("_key", F.when(F.col("geography_type") == "service_area_county", key))
+    lk = lk.withColumn("_lk_key", F.explode(keys))
+    joined = keyed.join(lk, (F.col("state_code") == F.col("lk_state_code")) & (F.col("_key") == F.col("_lk_key")), "left")
     return joined.select(
         *[F.col(c) for c in geo.columns],
         F.col("lk_full_fips").alias("county_fips"),
@@ -420,7 +423,22 @@ def fact_plan_availability(plans: DataFrame, areas: DataFrame) -> DataFrame:
 
 def fact_benefit_cost_sharing(flagged: DataFrame) -> DataFrame:
     """Benefit cost sharing at variant grain, exact repeats collapsed, keyed to the conformed plan."""
-    return flagged.select(
+    distinct = flagged.select(
+        "business_year",
+        "state_code",
+        "issuer_id",
+        "plan_id",
+        "standard_component_id",
+        "benefit_name",
+        "is_covered_flag",
+        "is_ehb_flag",
+        "has_quantity_limit_flag",
+        "limit_quantity",
+        "limit_unit",
+        "copay_inn_tier1",
+        "coins_inn_tier1",
+    ).distinct()
+    return distinct.select(
         hashed_key(
             "business_year",
             "state_code",
@@ -444,15 +462,9 @@ def fact_benefit_cost_sharing(flagged: DataFrame) -> DataFrame:
         "has_quantity_limit_flag",
         "limit_quantity",
         "limit_unit",
-        "exclusions",
-        "explanation",
         F.col("copay_inn_tier1").alias("copay_in_network_tier_1"),
-        F.col("copay_inn_tier2").alias("copay_in_network_tier_2"),
-        F.col("copay_out_of_net").alias("copay_out_of_network"),
         F.col("coins_inn_tier1").alias("coinsurance_in_network_tier_1"),
-        F.col("coins_inn_tier2").alias("coinsurance_in_network_tier_2"),
-        F.col("coins_out_of_net").alias("coinsurance_out_of_network"),
-    ).distinct()
+    )
 
 
 def fact_plan_quality_rating(quality: DataFrame, plans: DataFrame, plan_year: int = 2026) -> DataFrame:

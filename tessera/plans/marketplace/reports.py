@@ -180,19 +180,19 @@ def unjoined_quality_rows(spark: SparkSession, root: str, k: int = 25) -> DataFr
 
 def cost_sharing_detail(spark: SparkSession, root: str) -> DataFrame:
     """Copay and coinsurance fields per plan and benefit, for covered benefits."""
-    f = Marketplace.read(spark, root).fact_benefit_cost_sharing
-    return f.where(F.col("is_covered_flag")).select(
+    rows = Marketplace.read(spark, root).flag_benefits
+    return rows.where(F.col("is_covered_flag")).select(
         "state_code",
         "issuer_id",
         "plan_id",
         "benefit_name",
-        "copay_in_network_tier_1",
-        "copay_in_network_tier_2",
-        "copay_out_of_network",
-        "coinsurance_in_network_tier_1",
-        "coinsurance_in_network_tier_2",
-        "coinsurance_out_of_network",
-    )
+        F.col("copay_inn_tier1").alias("copay_in_network_tier_1"),
+        F.col("copay_inn_tier2").alias("copay_in_network_tier_2"),
+        F.col("copay_out_of_net").alias("copay_out_of_network"),
+        F.col("coins_inn_tier1").alias("coinsurance_in_network_tier_1"),
+        F.col("coins_inn_tier2").alias("coinsurance_in_network_tier_2"),
+        F.col("coins_out_of_net").alias("coinsurance_out_of_network"),
+    ).distinct()
 
 
 def issuer_premium_position(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql.utils import AnalysisException
@@ -19,7 +19,7 @@ from tessera.operators import checks as C
 from tessera.operators import profiling as P
 from tessera import sources as S
 from tessera.plans.marketplace.warehouse import MART_NAMES, Marketplace
-from tessera.sources.tables import MARKETPLACE_TABLES, cut_lineage, output_root, read_table, table_path, write_new
+from tessera.sources.tables import MARKETPLACE_TABLES, output_root, read_table, stored, table_path, write_new
 
 PROFILED_TABLES = (*MARKETPLACE_TABLES, "service_requests")
 
@@ -47,6 +47,10 @@ def _now() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
+def _wall_clock(moment: datetime) -> Column:
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def load_audit(spark: SparkSession, root: str, loaded_at: datetime | None = None, tables=MARKETPLACE_TABLES) -> DataFrame:
     """One audit row per raw table present in the root (absent tables have no row)."""
     loaded_at = loaded_at or _now()
@@ -63,7 +67,7 @@ def load_audit(spark: SparkSession, root: str, loaded_at: datetime | None = None
                 F.lit(path).alias("source_file"),
                 "row_count",
                 F.lit(len(df.columns)).alias("column_count"),
-                F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+                _wall_clock(loaded_at).alias("loaded_at"),
             )
         )
     if not frames:
@@ -103,7 +107,7 @@ def load_marketplace_raw(
             F.lit(table_path(root, name)).alias("source_file"),
             "row_count",
             F.lit(len(stored.columns)).alias("column_count"),
-            F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+            _wall_clock(loaded_at).alias("loaded_at"),
         )
         audit = row if audit is None else audit.unionByName(row)
     write_new(audit, f"{run}/load_audit")
@@ -166,10 +170,7 @@ def check_freshness(spark: SparkSession, root: str, as_of: datetime | None = Non
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    seconds = F.lit(as_of).cast("timestamp_ntz").cast("timestamp").cast("long") - F.col("latest_import").cast(
-        "timestamp"
-    ).cast("long")
-    age = F.floor(seconds / 86400).cast("bigint")
+    age = F.extract(F.lit("DAY"), _wall_clock(as_of) - F.col("latest_import")).cast("bigint")
     status = (
         F.when(F.col("age_days").isNull() | (F.col("age_days") > ERROR_AFTER_DAYS), "error")
         .when(F.col("age_days") > WARN_AFTER_DAYS, "warn")
@@ -300,7 +301,7 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     other tests.
     """
     built = Marketplace.read(spark, root)
-    m = Marketplace(spark, {}, {name: cut_lineage(built.mart(name)) for name in MART_NAMES})
+    m = Marketplace(spark, {}, {name: stored(built.mart(name)) for name in MART_NAMES})
 
     def status_row(df: DataFrame, name: str, kind: str, table: str, column: str | None) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("violations")).select(

@@ -12,7 +12,6 @@ from importlib import resources
 
 PRELUDES = {
     "tessera.plans.requests": "_fact_service_request.sql",
-    "tessera.plans.marketplace": "_marketplace_marts.sql",
 }
 
 

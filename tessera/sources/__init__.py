@@ -3,8 +3,9 @@
 from tessera.sources.manifest import file_manifest, verify_manifest
 from tessera.sources.tables import (
     MARKETPLACE_TABLES,
-    cut_lineage,
     output_root,
+    shared_folder,
+    stored,
     read_csv_lenient,
     read_csv_strict,
     read_csv_union_by_name,
@@ -15,9 +16,10 @@ from tessera.sources.tables import (
 
 __all__ = [
     "MARKETPLACE_TABLES",
-    "cut_lineage",
     "file_manifest",
     "output_root",
+    "shared_folder",
+    "stored",
     "read_csv_lenient",
     "read_csv_strict",
     "read_csv_union_by_name",

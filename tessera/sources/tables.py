@@ -7,6 +7,7 @@ Outputs go to a fresh run folder and are never written over an existing path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime
 
@@ -32,21 +33,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a data root, read lazily so filters and column pruning reach the scan."""
-    return spread(spark.read.parquet(table_path(root, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A Parquet row group is the smallest unit a reader can split, so a small table written as one
-    row group is scanned by one task. Row-wise cleaning after the scan is CPU-bound; a round-robin
-    repartition lets every core share it. Large inputs already have many partitions and pass
-    through untouched, so this never adds a shuffle to a big scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_csv_strict(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -79,10 +66,9 @@ def read_csv_union_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
 def output_root(spark: SparkSession, out: str | None, job: str) -> str:
     """A new, unique folder for one run of a job.
 
-    With ``out`` given, the run folder is created beneath it; otherwise beneath the session's
-    warehouse directory, which on a cluster is shared storage.
+    With ``out`` given, the run folder is created beneath it; otherwise beneath the shared folder.
     """
-    base = out or spark.conf.get("spark.sql.warehouse.dir")
+    base = out or shared_folder(spark)
     stamp = datetime.now().strftime("%Y%m%dT%H%M%S")
     return f"{base.rstrip('/')}/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -96,21 +82,20 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return path
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for the cluster, if any."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder under ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="tessera-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return f"{base.rstrip('/')}/tessera/{uuid.uuid4().hex}"
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a reused intermediate in the cluster's checkpoint folder.
 
-    A reliable checkpoint survives lost executors; without a configured folder the plan is returned
-    unchanged and Spark recomputes lost partitions from lineage.
-    """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder and read it back, so later steps neither repeat nor lose its work."""
+    spark = frame.sparkSession
+    path = shared_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

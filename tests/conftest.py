@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the folder of the generated test tables."""
+"""Shared fixtures: one local Spark session and small tables."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ import pytest
 from tessera.session import build_session
 
 
-def data_root(scale: str) -> str:
-    """Folder of one scale of the test tables, under the TEST_DATA_DIR folder."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tessera-test-")

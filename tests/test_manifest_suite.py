@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.plans import quality
 from tessera.sources import file_manifest, verify_manifest
 
-from conftest import data_root
+from tables_folder import data_root
 
 SCHEMA = "id int, name string"
 

@@ -14,7 +14,7 @@ from tessera.plans.marketplace import build, queries as market_queries, reports
 from tessera.plans.reference_sql import reference_sql
 from tessera.plans.requests import queries as request_queries, warehouse
 
-from conftest import data_root
+from tables_folder import data_root
 
 MODULES = (market_queries, reports, build, request_queries, warehouse)
 SQL = reference_sql()

@@ -10,7 +10,7 @@ import pytest
 from tessera.plans.marketplace import reports
 from tessera.plans.marketplace.warehouse import Marketplace
 
-from conftest import data_root
+from tables_folder import data_root
 
 COUNTY = "service_area_county"
 
@@ -150,5 +150,8 @@ def test_issuer_reports_and_kpis(spark, root, marts):
 def test_cost_sharing_detail_keeps_covered_rows(spark, root, marts):
     f = marts["fact_benefit_cost_sharing"]
     got = reports.cost_sharing_detail(spark, root)
-    assert got.count() == int(f.is_covered_flag.fillna(False).astype(bool).sum())
+    covered = f[f.is_covered_flag.fillna(False).astype(bool)]
+    keys = ["state_code", "issuer_id", "plan_id", "benefit_name"]
+    assert {tuple(r) for r in got.select(keys).collect()} == set(covered[keys].itertuples(index=False, name=None))
+    assert got.count() == got.distinct().count() >= covered[keys].drop_duplicates().shape[0]
     assert "copay_in_network_tier_1" in got.columns and "coinsurance_out_of_network" in got.columns

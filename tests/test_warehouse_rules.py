@@ -119,23 +119,23 @@ def area(state, sa, county):
 
 def test_county_resolution(spark, tables):
     counties = [
-        row(COUNTY_COLS, state_code="IA", state_name="Iowa", state_fips="19", county_fips="107", full_fips="19107",
-            county_name="Keokuk", county_display_name="Keokuk County, IA"),
-        row(COUNTY_COLS, state_code="IA", state_name="Iowa", state_fips="19", county_fips="191", full_fips="19191",
-            county_name="Winneshiek", county_display_name="Winneshiek County, IA"),
-        row(COUNTY_COLS, state_code="AL", state_name="Alabama", state_fips="1", county_fips="1", full_fips="1001",
-            county_name="Autauga", county_display_name="Autauga County, AL"),
+        row(COUNTY_COLS, state_code="OH", state_name="Ohio", state_fips="39", county_fips="049", full_fips="39049",
+            county_name="Franklin", county_display_name="Franklin County, OH"),
+        row(COUNTY_COLS, state_code="OH", state_name="Ohio", state_fips="39", county_fips="061", full_fips="39061",
+            county_name="Hamilton", county_display_name="Hamilton County, OH"),
+        row(COUNTY_COLS, state_code="AZ", state_name="Arizona", state_fips="4", county_fips="11", full_fips="4011",
+            county_name="Greenlee", county_display_name="Greenlee County, AZ"),
     ]
-    areas = [area("IA", "IAS1", "19107"), area("IA", "IAS2", "107"), area("AL", "ALS1", "01001"),
-             area("al", "ALS2", " autauga "), area("AL", "ALS3", "Nowhere"), area("AL", "ALS1", "01001")]
+    areas = [area("OH", "OHS1", "39049"), area("OH", "OHS2", "049"), area("AZ", "AZS1", "04011"),
+             area("az", "AZS2", " greenlee "), area("AZ", "AZS3", "Nowhere"), area("AZ", "AZS1", "04011")]
     root = market_tables(tables, areas=areas, counties=counties)
     geo = {(r["state_code"], r["service_area_id"]): r for r in build.dim_geography(spark, root).collect()}
     assert len(geo) == 5
-    assert geo[("IA", "IAS1")]["county_fips"] == "19107" and geo[("IA", "IAS2")]["county_fips"] == "19107"
-    assert geo[("AL", "ALS1")]["county_display_name"] == "Autauga County, AL"
-    assert geo[("AL", "ALS2")]["county_fips"] == "01001"
-    assert geo[("AL", "ALS3")]["county_fips"] is None and geo[("AL", "ALS3")]["county_name"] == "Nowhere"
-    assert geo[("IA", "IAS1")]["zip_codes"] == "1, 2"
+    assert geo[("OH", "OHS1")]["county_fips"] == "39049" and geo[("OH", "OHS2")]["county_fips"] == "39049"
+    assert geo[("AZ", "AZS1")]["county_display_name"] == "Greenlee County, AZ"
+    assert geo[("AZ", "AZS2")]["county_fips"] == "04011"
+    assert geo[("AZ", "AZS3")]["county_fips"] is None and geo[("AZ", "AZS3")]["county_name"] == "Nowhere"
+    assert geo[("OH", "OHS1")]["zip_codes"] == "1, 2"
     rate = mq.county_enrichment_rate(spark, root).collect()[0]
     assert (rate["county_geography_rows"], rate["enriched_county_rows"], rate["enrichment_rate_pct"]) == (5, 4, 80.0)
 
