@@ -7,6 +7,7 @@ Everything runs as built-in functions on Spark columns.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -85,14 +86,15 @@ def _transitions(value: Column) -> Column:
 def letter_ratios(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of each transition, random against ordinary, from labelled strings (value, random)."""
     pairs = strings.where(F.length("value") > 1).select("random", F.explode(_transitions(F.col("value"))).alias("pair"))
-    counts = {0: [0.5] * _LETTERS**2, 1: [0.5] * _LETTERS**2}
+    counts = {0: [0.0] * _LETTERS**2, 1: [0.0] * _LETTERS**2}
     for random, pair, n in pairs.groupBy("random", "pair").count().collect():  # two rows per transition at most
         counts[random][pair] += n
-    import math
 
     def chances(table: list[float]) -> list[float]:
+        """Log probability of each transition; where few were seen, the frequency of the second character decides."""
         rows = [sum(table[k : k + _LETTERS]) for k in range(0, _LETTERS**2, _LETTERS)]
-        return [math.log(n / rows[k // _LETTERS]) for k, n in enumerate(table)]
+        shares = [(sum(table[k::_LETTERS]) + 0.5) / (sum(rows) + 0.5 * _LETTERS) for k in range(_LETTERS)]
+        return [math.log((n + 2 * shares[k % _LETTERS]) / (rows[k // _LETTERS] + 2)) for k, n in enumerate(table)]
 
     return [round(a - b, 3) for a, b in zip(chances(counts[1]), chances(counts[0]))]
 

@@ -1,31 +1,13 @@
-"""Reading the corpus tables, and intermediate tables that survive lost executors."""
+"""Reading the corpus tables; intermediate tables are stored as everywhere in the library."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources.tables import read_table, stored
 
-def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
+__all__ = ["read", "stored"]
 
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may do without that setting."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        base = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return f"{base.rstrip('/')}/tessera/{uuid.uuid4().hex}"
 
-
-def stored(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and read it back, so later steps neither repeat nor lose its work."""
-    spark = frame.sparkSession
-    path = shared_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
