@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.llm.graph import components
 from tessera.llm.tables import stored
@@ -76,26 +77,39 @@ def _placed(directions: dict[int, np.ndarray], width: float):
 
 
 def _intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack neighbours of one label and length into one row, with the box that they fill."""
+    """Pack the vectors of one interval, label and length into one row, with the box that they fill.
+
+    An interval that holds several labels, or the end of a batch, gives several rows.
+    """
+    keys = ["interval", "label", "dims"]
     for batch in batches:
-        groups = np.stack([batch.column(c).to_numpy() for c in ("label", "dims")])
+        groups = np.stack([batch.column(c).to_numpy() for c in keys])
         edges = np.flatnonzero(np.append(True, (groups[:, 1:] != groups[:, :-1]).any(axis=0))) if batch.num_rows else []
-        for at, end in zip(edges, [*edges[1:], batch.num_rows]):
-            for start in range(at, end, INTERVAL):
-                rows = batch.slice(start, min(INTERVAL, end - start))
-                places = _matrix(rows.column("places"))
-                packed = [rows.column(c).to_numpy().tobytes() for c in ("node", "copies")]
-                packed.append(_matrix(rows.column("vector")).tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column("label").slice(0, 1),
-                        rows.column("dims").slice(0, 1),
-                        *(pa.array([p], pa.binary()) for p in packed),
-                        pa.array([places.min(axis=0).tolist()]),
-                        pa.array([places.max(axis=0).tolist()]),
-                    ],
-                    ["label", "dims", "nodes", "copies", "vectors", "low", "high"],
-                )
+        for start, end in zip(edges, [*edges[1:], batch.num_rows]):
+            rows = batch.slice(start, end - start)
+            places = _matrix(rows.column("places"))
+            packed = [rows.column(c).to_numpy().tobytes() for c in ("node", "copies")]
+            packed.append(_matrix(rows.column("vector")).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(rows.column(c).slice(0, 1) for c in keys[1:]),
+                    *(pa.array([p], pa.binary()) for p in packed),
+                    pa.array([places.min(axis=0).tolist()]),
+                    pa.array([places.max(axis=0).tolist()]),
+                ],
+                [*keys[1:], "nodes", "copies", "vectors", "low", "high"],
+            )
+
+
+def _numbered(ordered: DataFrame, size: int) -> DataFrame:
+    """Store rows that lie in order and number them, ``size`` rows to a number, however Spark has dealt them."""
+    ordered = stored(ordered.withColumn("at", F.monotonically_increasing_id()))
+    # Spark numbers rows as partition * 2^33 + place; the rows of earlier partitions close the gaps
+    part, place = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
+    sizes = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    numbered = ordered.withColumn("part", part).join(F.broadcast(before), "part")  # a row per partition
+    return numbered.withColumn("interval", F.floor((F.col("before") + place) / size)).drop("part", "before")
 
 
 def _close_pairs(intervals: DataFrame, reach: float) -> DataFrame:
@@ -200,15 +214,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         f"node long, copies long, label long, dims long, vector {kind}, cells array<int>, places array<double>",
     )
     order = ["label", "dims", "cells", "places", "node"]
-    packed = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _intervals,
-        "label long, dims long, nodes binary, copies binary, vectors binary, low array<double>, high array<double>",
+    cut = _numbered(placed.repartitionByRange(*order).sortWithinPartitions(*order), INTERVAL)
+    packed = cut.repartitionByRange("interval").sortWithinPartitions("interval", "at").drop("at").mapInArrow(
+        _intervals, "label long, dims long, nodes binary, copies binary, vectors binary, low array<double>, high array<double>"
     )
-    packed = stored(packed.withColumn("at", F.monotonically_increasing_id()))
-    # Spark numbers rows as partition * 2^33 + place; close the gaps as far as the longest partition allows
-    longest = packed.agg(F.coalesce(F.max(F.col("at").bitwiseAND((1 << 33) - 1)), F.lit(0))).first()[0].bit_length()
-    number = F.shiftleft(F.shiftright("at", 33), longest) + F.col("at").bitwiseAND((1 << 33) - 1)
-    intervals = packed.withColumn("interval", number)
+    intervals = _numbered(packed, 1)
     one, two = (
         intervals.select(F.col("interval").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("nodes", "copies", "vectors")))
         for side in "ab"
