@@ -188,7 +188,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     if not lexicon:
         return ToxicityModel(Restorer(letters), {}, float(np.log(share / (1 - share))))
     known = F.array_intersect("words", F.lit(lexicon))
-    seen = sample.select("target", known.alias("known")).orderBy("target", "known").collect()
+    seen = sample.select("target", F.array_sort(known).alias("known")).collect()  # ``rows`` rows at most
+    seen.sort()  # sums don't depend on the order in which Spark returns rows
     place = {w: k for k, w in enumerate(lexicon)}
     pairs = np.array([(i, place[w]) for i, r in enumerate(seen) for w in r.known])
     weights, bias = _logistic(pairs[:, 0], pairs[:, 1], np.array([r.target for r in seen]), len(lexicon))
