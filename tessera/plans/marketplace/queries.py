@@ -524,3 +524,31 @@ def partial_county_coverage(spark: SparkSession, root: str) -> DataFrame:
     return a.groupBy("state_code", "county_name", "partial_county").agg(
         F.count_distinct("plan_id").alias("plan_count"), F.count_distinct("issuer_id").alias("issuer_count")
     )
+
+
+def second_lowest_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest and second-lowest Silver price of every rating area, age and effective date: the market's benchmark.
+
+    A plan counts once per market, at its lowest premium there. The benchmark is NULL where only one plan is sold.
+    """
+    m = Marketplace.read(spark, root)
+    market = ["business_year", "state_code", "rating_area_id", "age", "rate_effective_date"]
+    silver = m.dim_plan.where(F.col("metal_level") == "Silver").select("plan_key")
+    quotes = m.fact_premium.where(F.col("monthly_premium") > 0).join(silver, "plan_key", "left_semi")
+    prices = quotes.groupBy(*market, "plan_key").agg(F.min("monthly_premium").alias("price"))
+    place = F.row_number().over(Window.partitionBy(*market).orderBy("price", "plan_key"))
+    return prices.withColumn("place", place).groupBy(*market).agg(
+        F.count("*").alias("silver_plans"),
+        F.min("price").alias("lowest_premium"),
+        F.min(F.when(F.col("place") == 2, F.col("price"))).alias("benchmark_premium"),
+    )
+
+
+def tobacco_surcharge(spark: SparkSession, root: str) -> DataFrame:
+    """Mean ratio of tobacco to standard premium per state and metal level, over rows that quote both."""
+    rows = premiums_with_plan(Marketplace.read(spark, root), "metal_level")
+    both = rows.where((F.col("monthly_premium") > 0) & (F.col("monthly_tobacco_premium") > 0))
+    return both.groupBy("state_code", F.coalesce("metal_level", F.lit("Unknown")).alias("metal_level")).agg(
+        F.count("*").alias("premium_rows"),
+        F.avg(F.col("monthly_tobacco_premium") / F.col("monthly_premium")).alias("mean_tobacco_ratio"),
+    )

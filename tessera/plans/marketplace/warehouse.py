@@ -54,21 +54,29 @@ class Marketplace:
         self._marts = marts or {}
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "Marketplace":
-        """Bind the raw tables of a data root; each is opened only when a mart needs it."""
+    def read(cls, spark: SparkSession, root: "str | Marketplace") -> "Marketplace":
+        """Bind the raw tables of a data root; each is opened only when a mart needs it.
+
+        A Marketplace is returned as it is, so every job that takes a root also answers from stored marts.
+        """
+        if isinstance(root, Marketplace):
+            return root
         return cls(spark, LazyTables(spark, root))
 
     @classmethod
-    def from_marts(cls, spark: SparkSession, path: str) -> "Marketplace":
-        """Marts written earlier by ``write_marts``."""
-        return cls(spark, {}, {n: spark.read.parquet(f"{path.rstrip('/')}/{n}") for n in MART_NAMES})
+    def from_marts(cls, spark: SparkSession, path: str, root: str | None = None) -> "Marketplace":
+        """Marts written earlier by ``write_marts``; staged views need the raw tables under ``root`` too."""
+        return cls(spark, LazyTables(spark, root) if root else {}, {n: spark.read.parquet(f"{path.rstrip('/')}/{n}") for n in MART_NAMES})
 
     def write_marts(self, path: str) -> str:
-        """Write every mart under ``path`` (which must not exist yet); facts are partitioned by state."""
+        """Write every mart under ``path``, where none may exist yet. Later marts are built from stored earlier ones."""
+        base = path.rstrip("/")
+        built = Marketplace(self.spark, self.raw, dict(self._marts))
         for name in MART_NAMES:
-            df = getattr(self, name)
-            part = ["state_code"] if name.startswith("fact_") else None
-            write_new(df, f"{path.rstrip('/')}/{name}", part)
+            df = built.mart(name)
+            write_new(df, f"{base}/{name}")
+            built._marts[name] = self.spark.read.schema(df.schema).parquet(f"{base}/{name}")
+            built.__dict__.pop(name, None)
         return path
 
     def _mart(self, name: str, build) -> DataFrame:

@@ -240,6 +240,24 @@ def check_fact_relationships(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def build_marketplace_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store all marts in a new run folder, test them as stored, and report rows and failed keys per mart.
+
+    The run folder lies under ``out``, or else under the shared folder. ``Marketplace.from_marts`` opens it again, and
+    every marketplace job takes the result in place of a data root. Failed keys are reported and stop nothing.
+    """
+    path = Marketplace.read(spark, root).write_marts(output_root(spark, out, "marketplace_warehouse"))
+    m = Marketplace.from_marts(spark, path)
+    counts = [m.mart(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name in MART_NAMES]
+    report = counts[0]
+    for count in counts[1:]:
+        report = report.unionByName(count)
+    repeated = check_unique_mart_keys(spark, m).groupBy("table_name").agg(F.count("*").alias("duplicate_keys"))
+    orphans = check_fact_relationships(spark, m).groupBy(F.col("child_table").alias("table_name")).agg(F.count("*").alias("orphan_keys"))
+    joined = report.join(repeated, "table_name", "left").join(orphans, "table_name", "left")
+    return joined.fillna(0, ["duplicate_keys", "orphan_keys"])
+
+
 def check_accepted_metal_levels(spark: SparkSession, root: str) -> DataFrame:
     """Plan metal levels outside the accepted list, with their row counts."""
     return C.accepted_values_violations(Marketplace.read(spark, root).dim_plan, "metal_level", ACCEPTED_METAL_LEVELS)

@@ -335,3 +335,30 @@ def request_ratios(spark: SparkSession, root: str, where=None) -> DataFrame:
         "agency_share",
         (F.col("_borough_rows") * 1000.0 / F.col("population_2020")).alias("requests_per_1k_residents"),
     )
+
+
+def open_request_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Requests opened, closed and still open at the end of the day, per agency and day on which any did either.
+
+    Rows of one agency with the same key are versions of one request: it opens at its earliest creation and closes at
+    its latest closing from then on. Requests marked as closed without such a time are left out, as their day is unknown.
+    """
+    rows = ServiceRequests.read(spark, root).fact.where(F.col("created_at").isNotNull())
+    requests = rows.groupBy("agency", "unique_key").agg(
+        F.min("created_at").alias("opened_at"),
+        F.max("closed_at").alias("last_closed"),
+        F.coalesce(F.max(F.col("status") == "Closed"), F.lit(False)).alias("marked"),
+    )
+    closed_at = F.when(F.col("last_closed") >= F.col("opened_at"), F.col("last_closed"))
+    known = requests.withColumn("closed_at", closed_at).where(F.col("closed_at").isNotNull() | ~F.col("marked"))
+    opened = F.struct(F.to_date("opened_at").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = F.struct(F.to_date("closed_at").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    days = (
+        known.select("agency", F.inline(F.array(opened, closed)))
+        .where(F.col("day").isNotNull())
+        .groupBy("agency", "day")
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    )
+    # one row per agency and day is left, so the running sum holds few rows however many requests there are
+    so_far = Window.partitionBy("agency").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far))
