@@ -2,18 +2,23 @@
 
 A line is compared by its words in lower case. Its SimHash sums the hashes of the words bit by bit. Lines whose
 SimHashes differ in up to two bits agree in two of four blocks of bits, so each pair of blocks is a bucket. In a bucket
-all lines are compared with one of them only, by the edit distance between their words. What hangs together is one
-group, of which the first line in the corpus stays. Everything runs as built-in functions on Spark columns.
+all lines are compared with one of them only, by the edit distance between their words. That links most near copies
+cheaply. An exact pass finds the rest: lines within the allowed edits have one of their longest runs of three words in
+common. Lines that share such a run are compared with a few centres first, then with every line that is still in another
+group. What hangs together is one group, of which the first line in the corpus stays. Everything runs as built-in
+functions on Spark columns.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
+from tessera.llm.near_duplicates import _mixed, _more_stars, _pairs
 from tessera.llm.tables import stored
 
 BREAK = "\n"
@@ -23,6 +28,10 @@ PARTS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 DIFFERENCE = 0.2
 BLOCK_BITS = 15
 BLOCKS = 4
+#: Words in a run, unless so many edits are allowed that only shorter runs are sure to be left.
+RUN = 3
+#: Times that lines with a run in common are compared with another centre before all that are still apart.
+TURNS = 2
 
 
 def _bits(start: int, step: int) -> int:
@@ -53,16 +62,37 @@ def simhash(hashes: Column, lane: int) -> Column:
     return F.aggregate(hashes, empty, add, close)
 
 
-def _signed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line that has a word: its place, a hash of its words, its SimHash, and its words as one sign each."""
+def _runs(words: Column, difference: float) -> Column:
+    """Hashes of the line's longest runs of words, of which lines within the allowed edits have at least one in common.
+
+    A run starts at each word; the last ones are cut short by the end of the line. An edit changes ``size`` runs at most, so
+    of n words' runs no more than size * difference * n are missing in the other line. The first run in any fixed order that
+    both have is thus among the first of each, one more than may be missing. Runs with more bytes come first, as they are rarer.
+    """
+    size = max(1, min(RUN, math.ceil(1 / difference) - 1)) if difference > 0 else RUN
+
+    def run(word: Column, at: Column) -> Column:
+        parts = [word, *(F.get(words, at + k) for k in range(1, size))]
+        length = sum((F.coalesce(F.octet_length(part), F.lit(0)) for part in parts[1:]), F.octet_length(word))
+        rank = F.shiftleft((F.lit(255) - F.least(length, F.lit(255))).cast("long"), 55)
+        return rank.bitwiseOR(F.shiftrightunsigned(F.xxhash64(*parts), 9))
+
+    missing = F.floor(F.size(words) * (size * difference) + 1e-6).cast("int")
+    first = F.slice(F.sort_array(F.array_distinct(F.transform(words, run))), 1, missing + 1)
+    # shorter lines have no near copies but equal ones
+    return F.when((F.size(words) + 1) * difference + 1e-6 >= 1, first)
+
+
+def _signed_lines(docs: DataFrame, difference: float) -> DataFrame:
+    """One row per line that has a word: its place, a hash of its words, its SimHash, its words as one sign each, and its runs."""
     lines = docs.select("document", "doc_id", F.posexplode(F.split("text", BREAK, -1)).alias("at", "line"))
     words = lines.withColumn("words", F.array_remove(F.split(F.lower("line"), PARTS, -1), "")).where(F.size("words") > 0)
-    hashed = words.select("document", "doc_id", "at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    hashed = words.select("document", "doc_id", "at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), _runs(F.col("words"), difference).alias("runs"))
     hashes = F.col("hashes")
     signs = F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(94)) + 33)), "")
     narrow, wide = simhash(hashes, 9), simhash(hashes, 31)
     return hashed.select(
-        "document", "doc_id", "at", F.xxhash64(hashes).alias("line"), F.when(F.size(hashes) < 511, narrow).otherwise(wide).alias("bits"), signs.alias("signs")
+        "document", "doc_id", "at", F.xxhash64(hashes).alias("line"), F.when(F.size(hashes) < 511, narrow).otherwise(wide).alias("bits"), signs.alias("signs"), "runs"
     )
 
 
@@ -86,6 +116,43 @@ def _candidates(lines: DataFrame) -> DataFrame:
     )
 
 
+def _shared_runs(lines: DataFrame) -> DataFrame:
+    """(bucket, node, size): the runs that different lines have in common, with these lines and their numbers of words."""
+    different = lines.where("runs is not null").select("line", F.length("signs").alias("size"), "runs").dropDuplicates(["line"])
+    hits = different.select(F.explode("runs").alias("bucket"), F.col("line").alias("node"), "size")
+    several = hits.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return hits.join(several.select("bucket"), "bucket")
+
+
+def _apart(shared: DataFrame, mixed: DataFrame, difference: float) -> DataFrame:
+    """All pairs of lines with a run in common that are in different groups and close enough in length."""
+    sized = mixed.join(shared.select("node", "size").distinct(), "node")
+    # pairs within the run's main group need no comparison, so one side leaves it out
+    main = (
+        mixed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.max(F.struct("n", "component")).getField("component").alias("main"))
+    )
+    split = sized.join(main, "bucket")
+    other = split.where("component <> main").select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size")))
+    near = F.abs(F.col("size") - F.col("size_b")) <= F.greatest("size", "size_b") * difference + 1e-6
+    return _pairs(split.join(other, "bucket").where("component <> component_b").where(near), "node_b")
+
+
+def _linked(pairs: DataFrame, lines: DataFrame, difference: float) -> DataFrame:
+    """The pairs of lines with at most the share ``difference`` of their words edited."""
+    one, two = (
+        lines.join(pairs.select(F.col(side).alias("line")).distinct(), "line", "left_semi").groupBy("line").agg(F.min("signs").alias("signs")).toDF(side, f"signs_{side}")
+        for side in "ab"
+    )
+    allowed = F.floor(difference * F.greatest(F.length("signs_a"), F.length("signs_b"))).cast("int")
+    return (
+        pairs.join(one, "a").join(two, "b")
+        .where(F.abs(F.length("signs_a") - F.length("signs_b")) <= allowed)
+        .where(F.expr(f"levenshtein(signs_a, signs_b, cast(floor({difference} * greatest(length(signs_a), length(signs_b))) as int)) >= 0"))
+        .select("a", "b")
+    )
+
+
 def remove_repeated_lines(docs: DataFrame, difference: float = DIFFERENCE) -> DataFrame:
     """Remove every line that repeats an earlier one, with at most the share ``difference`` of its words edited.
 
@@ -96,21 +163,16 @@ def remove_repeated_lines(docs: DataFrame, difference: float = DIFFERENCE) -> Da
     """
     keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_document").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "text")
-    lines = stored(_signed_lines(texts))
+    lines = stored(_signed_lines(texts, difference))
     # equal lines have equal hashes: one row for each, however often it occurs
     different = lines.select("line", "bits").distinct()
-    pairs = _candidates(different)
-    one, two = (
-        lines.join(pairs.select(F.col(side).alias("line")).distinct(), "line", "left_semi").groupBy("line").agg(F.min("signs").alias("signs")).toDF(side, f"signs_{side}")
-        for side in "ab"
-    )
-    allowed = F.floor(difference * F.greatest(F.length("signs_a"), F.length("signs_b"))).cast("int")
-    links = (
-        pairs.join(one, "a").join(two, "b")
-        .where(F.abs(F.length("signs_a") - F.length("signs_b")) <= allowed)
-        .where(F.expr(f"levenshtein(signs_a, signs_b, cast(floor({difference} * greatest(length(signs_a), length(signs_b))) as int)) >= 0"))
-        .select("a", "b")
-    )
+    links = stored(_linked(stored(_candidates(different)), lines, difference))
+    shared = stored(_shared_runs(lines))
+    for turn in range(TURNS):
+        mixed = _mixed(shared, components(links))
+        links = stored(links.unionByName(_linked(stored(_more_stars(mixed, turn)), lines, difference)))
+    mixed = stored(_mixed(shared, components(links)))
+    links = links.unionByName(_linked(stored(_apart(shared, mixed, difference)), lines, difference))
     groups = components(links).withColumnRenamed("node", "line")
     placed = lines.select("document", "doc_id", "at", "line").join(groups, "line", "left").select("document", "doc_id", "at", F.coalesce("component", "line").alias("group"))
     placed = stored(placed)

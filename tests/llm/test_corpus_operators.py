@@ -71,6 +71,45 @@ def test_near_duplicates(docs, texts):
     assert (got[10].n_shingles, got[11].n_shingles, got[12].n_shingles) == (0, 0, 1)
 
 
+def edits(one: list[str], two: list[str]) -> int:
+    """Words to insert, delete or replace to turn one line into the other."""
+    row = list(range(len(two) + 1))
+    for i, a in enumerate(one, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(two, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def left_by_all_pairs(lines: list[list[str]]) -> list[int]:
+    """Places of the lines that stay when each is compared with every other one."""
+    group = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if group[a] != group[b] and 5 * edits(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b])):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return sorted(set(group))
+
+
+def edited(draw: random.Random, line: list[str], n: int) -> list[str]:
+    """The line after n edits at made-up places."""
+    line = list(line)
+    for _ in range(n):
+        at, kind = draw.randrange(len(line)), draw.choice(["replace", "replace", "insert", "delete"])
+        line[at : at + (kind != "insert")] = [] if kind == "delete" else words(draw, 1)
+    return line
+
+
+def test_lines_with_a_fifth_of_the_words_edited(spark):
+    draw = random.Random(5)
+    plain = [words(draw, n) for n in (5, 6, 8, 9, 10, 10, 12, 15, 20, 20, 25, 30, 30, 40, 50, 50)]
+    lines = [*plain, *(edited(draw, line, 1) for line in plain), *(edited(draw, line, len(line) // 5) for line in plain)]
+    frame = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    left = sorted(r.doc_id for r in remove_repeated_lines(frame).where("n_removed = 0").collect())
+    assert left == left_by_all_pairs(lines)
+
+
 def test_lines_that_differ_in_a_word_or_in_signs(spark):
     draw = random.Random(5)
     long = words(draw, 200)
