@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
@@ -68,6 +68,7 @@ def _runs(words: Column, difference: float) -> Column:
     A run starts at each word; the last ones are cut short by the end of the line. An edit changes ``size`` runs at most, so
     of n words' runs no more than size * difference * n are missing in the other line. The first run in any fixed order that
     both have is thus among the first of each, one more than may be missing. Runs with more bytes come first, as they are rarer.
+    Hashes of 32 bits halve the disk space; lines that share one by chance are told apart by their words.
     """
     size = max(1, min(RUN, math.ceil(1 / difference) - 1)) if difference > 0 else RUN
 
@@ -80,7 +81,7 @@ def _runs(words: Column, difference: float) -> Column:
     missing = F.floor(F.size(words) * (size * difference) + 1e-6).cast("int")
     first = F.slice(F.sort_array(F.array_distinct(F.transform(words, run))), 1, missing + 1)
     # shorter lines have no near copies but equal ones
-    return F.when((F.size(words) + 1) * difference + 1e-6 >= 1, first)
+    return F.when((F.size(words) + 1) * difference + 1e-6 >= 1, F.transform(first, lambda r: F.hash(r)))
 
 
 def _signed_lines(docs: DataFrame, difference: float) -> DataFrame:
@@ -117,16 +118,15 @@ def _candidates(lines: DataFrame) -> DataFrame:
 
 
 def _shared_runs(lines: DataFrame) -> DataFrame:
-    """(bucket, node, size): the runs that different lines have in common, with these lines and their numbers of words."""
-    different = lines.where("runs is not null").select("line", F.length("signs").alias("size"), "runs").dropDuplicates(["line"])
-    hits = different.select(F.explode("runs").alias("bucket"), F.col("line").alias("node"), "size")
-    several = hits.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return hits.join(several.select("bucket"), "bucket")
+    """(bucket, node): the runs that different lines have in common, with these lines."""
+    different = lines.where("runs is not null").select("line", "runs").dropDuplicates(["line"])
+    hits = different.select(F.explode(F.array_distinct("runs")).alias("bucket"), F.col("line").alias("node"))
+    return hits.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n")
 
 
-def _apart(shared: DataFrame, mixed: DataFrame, difference: float) -> DataFrame:
+def _apart(lines: DataFrame, mixed: DataFrame, difference: float) -> DataFrame:
     """All pairs of lines with a run in common that are in different groups and close enough in length."""
-    sized = mixed.join(shared.select("node", "size").distinct(), "node")
+    sized = mixed.join(lines.select(F.col("line").alias("node"), F.length("signs").alias("size")).distinct(), "node")
     # pairs within the run's main group need no comparison, so one side leaves it out
     main = (
         mixed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -172,7 +172,7 @@ def remove_repeated_lines(docs: DataFrame, difference: float = DIFFERENCE) -> Da
         mixed = _mixed(shared, components(links))
         links = stored(links.unionByName(_linked(stored(_more_stars(mixed, turn)), lines, difference)))
     mixed = stored(_mixed(shared, components(links)))
-    links = links.unionByName(_linked(stored(_apart(shared, mixed, difference)), lines, difference))
+    links = links.unionByName(_linked(stored(_apart(lines, mixed, difference)), lines, difference))
     groups = components(links).withColumnRenamed("node", "line")
     placed = lines.select("document", "doc_id", "at", "line").join(groups, "line", "left").select("document", "doc_id", "at", F.coalesce("component", "line").alias("group"))
     placed = stored(placed)
