@@ -61,13 +61,15 @@ def _found(text: Column, form: Form, place: int, accept=None) -> Column:
 
 
 def labelled_strings(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """(value, random) from at most ``rows`` documents, chosen by a hash of their text.
+    """(value, random) from at most ``rows`` different texts, chosen by their hash.
 
     Ordinary identifiers are the runs of key characters in documents without a secret of a known form. Random strings are
     the secrets of known forms, and digests of the documents, written in base 64 and in hexadecimal.
     """
     known = [F.transform(F.regexp_extract_all("text", F.lit(f.pattern), F.lit(f.group)), lambda x: x) for f in FORMS]
-    sample = docs.where(F.length("text") > 0).select("text").orderBy(F.xxhash64("text")).limit(rows)
+    hashed = docs.where(F.length("text") > 0).select("text", F.xxhash64("text").alias("hash"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(rows)
+    sample = hashed.join(F.broadcast(chosen), "hash", "left_semi").dropDuplicates(["hash"]).select("text")
     sample = sample.withColumn("secrets", F.filter(F.concat(*known), lambda x: F.length(x) >= RUN.least))
     digest = F.sha2("text", 256)
     digests = F.array(F.base64(F.unhex(digest)), digest)

@@ -215,3 +215,9 @@ def test_scores_of_held_out_documents(spark):
     assert held and all(scores[k].predicted == (k in toxic) for k in held) and scores[900].predicted == 0
     restorer = Restorer(letter_model(spark.createDataFrame([("horrid nasty words " * 50,)], "text string")))
     assert {"horrid", "nasty"} <= restorer.words("h0rr1d n a s t y")
+
+
+def test_copies_of_a_text_do_not_fill_the_sample_of_strings(spark):
+    texts = [f"identifier_number_{k}" for k in range(5)]
+    docs = spark.createDataFrame([(text,) for text in texts for _ in range(20)], "text string")
+    assert sorted(r.value for r in labelled_strings(docs, rows=5).where("random = 0").collect()) == texts
