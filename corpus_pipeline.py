@@ -31,8 +31,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    # doc_id may be null or repeated, so each row is judged under a key of its own; only equal rows share one
+    found = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"), (F.col("n_shingles") > 0).alias("_worded")).distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    first = keyed.select("doc_id", "_row").join(groups, "_row").groupBy("group", "_worded").agg(F.min(order).getField("_row").alias("_row"))
+    kept = keyed.join(first.select("_row", "_worded"), "_row")
+    # texts without words are no duplicates of each other
+    left = kept.where("_worded").dropDuplicates(["_row"]).unionByName(kept.where("not _worded"))
+    return left.select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
