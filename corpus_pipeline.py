@@ -49,8 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each text, as little-endian unsigned 32-bit integers."""
-    return encode_texts(docs, vocabulary_path())
+    """Token ids of each text, as little-endian unsigned 32-bit integers, and the text they decode to."""
+    return encode_texts(docs, vocabulary_path(), decoded=True)
 
 
 STAGES = [
