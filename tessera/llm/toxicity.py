@@ -33,7 +33,8 @@ LOOKALIKES = {
 _EDGES = ".,;:?!\"'()[]{}<>*#%&$|=/\\"
 _WORDS = re.compile(r"[^\W\d_]+")
 _SIGNED = re.compile(r"(?<!\S)(?=[^\s0-9@$!|+(€£._*-]*[0-9@$!|+(€£._*-])\S+")
-_APART = re.compile(r"(?<!\w)\w(?:[ .*_-]\w(?!\w)){3,}")
+#: Letters set apart, without and with signs that stand for letters.
+_APART = [re.compile(rf"(?<!\w){letter}(?:[ .*_-]{letter}(?!\w)){{2,}}") for letter in (r"\w", r"[\w@$!|+(€£]")]
 _STRETCHED = re.compile(r"(\w)\1\1")
 
 #: Character classes: 0 for what parts words, 1 to 26 for a to z, 27 for any other letter.
@@ -124,7 +125,7 @@ class Restorer:
         text = text.lower()
         found = set(_WORDS.findall(text))
         odd = {w for w in found if _STRETCHED.search(w)} if _STRETCHED.search(text) else set()
-        odd.update(re.sub(r"[ .*_-]", "", w) for w in _APART.findall(text))
+        odd.update(re.sub(r"[ .*_-]", "", w) for apart in _APART for w in apart.findall(text))
         for word in set(_SIGNED.findall(text)):
             word = word.strip(_EDGES)
             if not word.isalpha() and _WORDS.search(word):

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm.bpe import encode_texts
 from tessera.llm.lines import remove_repeated_lines
 from tessera.llm.mixing import mix_sources, mixed_documents
@@ -215,9 +216,25 @@ def test_scores_of_held_out_documents(spark):
     assert held and all(scores[k].predicted == (k in toxic) for k in held) and scores[900].predicted == 0
     restorer = Restorer(letter_model(spark.createDataFrame([("horrid nasty words " * 50,)], "text string")))
     assert {"horrid", "nasty"} <= restorer.words("h0rr1d n a s t y")
+    assert "horrid" in restorer.words("so h o r r ! d") and "nas" in restorer.words("so n a s")
 
 
 def test_copies_of_a_text_do_not_fill_the_sample_of_strings(spark):
     texts = [f"identifier_number_{k}" for k in range(5)]
     docs = spark.createDataFrame([(text,) for text in texts for _ in range(20)], "text string")
     assert sorted(r.value for r in labelled_strings(docs, rows=5).where("random = 0").collect()) == texts
+
+
+def test_one_row_stays_of_near_duplicates_with_equal_or_null_ids(spark):
+    draw = random.Random(11)
+    one, two = (" ".join(words(draw, 60)) for _ in range(2))
+    rows = [(1, one), (1, one), (1, one + " more"), (None, two), (None, two + " more"), (None, None), (None, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(left) == 4 and sum(r.doc_id == 1 for r in left) == 1 and sum(r.text is None for r in left) == 2
+
+
+def test_the_last_stage_also_decodes(docs, texts):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("needs the vocabulary file")
+    got = {r.doc_id: r.text for r in corpus_pipeline.encode(docs.sparkSession, docs, "").collect()}
+    assert set(got) == set(range(len(texts))) and "one" in got[texts.index("one")]
