@@ -14,17 +14,22 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.near_vectors import near_vectors
 from tessera.llm.quality import fit_quality, score_quality
 from tessera.llm.repeated_passages import remove_repeated_passages
+from tessera.llm.resampling import importance_resample
 from tessera.llm.secrets import FORMS, find_secrets, labelled_strings, letter_ratios
 from tessera.llm.tables import read
+from tessera.llm.token_counts import count_tokens
 from tessera.llm.top_products import top_products
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
 
 VOCABULARY = "word_bpe_49k.json"
+#: The vocabulary that context lengths are measured in, and such a length.
+COUNTED_VOCABULARY = "byte_bpe_50k.json"
+CONTEXT = 512
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +96,15 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     counts = [number(form.kind).alias(f"n_{form.kind}") for form in FORMS]
     return found.select("doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 512 tokens."""
+    counts = count_tokens(read(spark, root, "documents"), vocabulary_path(tokenizers, COUNTED_VOCABULARY))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by how much their words resemble the benchmark's, with their ranks."""
+    drawn = importance_resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

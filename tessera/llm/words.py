@@ -76,9 +76,12 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of texts that lie one after the other in ``data``, text i from offsets[i] to offsets[i + 1]."""
-    solid = ~_BREAK[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _BREAK) -> Words:
+    """The words of texts that lie one after the other in ``data``, text i from offsets[i] to offsets[i + 1].
+
+    ``breaks`` tells for each byte whether it parts words.
+    """
+    solid = ~breaks[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = solid
     inner = offsets[offsets < len(data)]
