@@ -1,12 +1,4 @@
-"""Comparing answer runs with gold result tables, and checking answers, SQL text and support labels.
-
-Strict matching ignores row order but needs a one-to-one pairing of rows whose cells are equal
-within a tolerance. Tolerance is not transitive, so rows are not hashed on rounded values. Instead
-rows are blocked on their non-numeric cells (which must be equal as text) and on which columns
-are numeric; inside a block both sides are sorted by their numbers and paired by rank, then every
-pair is tested. This is linear in the table size; it can differ from a greedy first-fit pairing
-only when rows of one block are nearly tied on a numeric column.
-"""
+"""Comparing answer runs with gold result tables, and checking answers, SQL text and support labels."""
 
 from __future__ import annotations
 
@@ -14,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.functions import cell_number, cell_text, cells_equal, numbers_close
-from tessera.plans.evaluation.cells import KEY_SEP, Comparison
+from tessera.functions import cell_number, cell_text, numbers_close
+from tessera.plans.evaluation.cells import Comparison
+from tessera.plans.evaluation.pairing import compare_tables
 from tessera.plans.marketplace.warehouse import MART_NAMES
 from tessera.sources.tables import read_table
 
@@ -27,112 +20,22 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def _gold_columns(c: Comparison) -> DataFrame:
-    g = c.gold_roles.groupBy("run_id").agg(F.sort_array(F.collect_set("col_name")).alias("gold_cols"))
-    p = c.pred_roles.groupBy("run_id").agg(F.sort_array(F.collect_set("col_name")).alias("pred_cols"))
-    out = c.ok_runs.select("run_id").join(g, "run_id", "left").join(p, "run_id", "left")
-    empty = F.array().cast("array<string>")
-    return out.select(
-        "run_id",
-        F.coalesce("gold_cols", empty).alias("gold_cols"),
-        (F.coalesce("gold_cols", empty) == F.coalesce("pred_cols", empty)).alias("same_columns"),
-    )
-
-
-def _row_signature(m: Column, cols: Column):
-    """Block (non-numeric cells as text plus which columns are numeric) and the row's numbers."""
-    block = F.array_join(
-        F.transform(
-            cols,
-            lambda c: F.when(cell_number(F.try_element_at(m, c)).isNotNull(), F.concat(c, F.lit("#"))).otherwise(
-                F.concat(c, F.lit("="), cell_text(F.try_element_at(m, c)))
-            ),
-        ),
-        KEY_SEP,
-    )
-    nums = F.filter(F.transform(cols, lambda c: cell_number(F.try_element_at(m, c))), lambda x: x.isNotNull())
-    return block, nums
-
-
-def _strict(c: Comparison, cols: DataFrame) -> DataFrame:
-    gc = cols.select("run_id", "gold_cols")
-    pred = c.pred_rows.join(gc, "run_id")
-    gold = c.gold_rows.join(c.ok_runs.select("run_id", "question_id"), "question_id").join(gc, "run_id")
-
-    def signed(df: DataFrame, side: str) -> DataFrame:
-        block, nums = _row_signature(F.col("m"), F.col("gold_cols"))
-        return df.select("run_id", "row_idx", F.lit(side).alias("side"), block.alias("block"), nums.alias("nums"))
-
-    # numbers of one column closer than the tolerance form a step; rows on the same steps are pairs
-    row = ["run_id", "block", "side", "row_idx"]
-    rows = signed(pred, "p").unionByName(signed(gold, "g"))
-    ordered = Window.partitionBy("run_id", "block", "place").orderBy("number")
-    number = F.col("number")
-    rises = F.when(~numbers_close(number, F.lag(number).over(ordered)), 1).otherwise(0)
-    steps = (
-        rows.select(*row, F.posexplode("nums").alias("place", "number"))
-        .withColumn("rises", rises)
-        .withColumn("step", F.sum("rises").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*row)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "step"))).alias("steps"))
-    )
-    none = F.array().cast("array<struct<place:int,step:bigint>>")
-    stepped = rows.join(steps, row, "left").withColumn("steps", F.coalesce("steps", none))
-    alike = Window.partitionBy("run_id", "block", "steps", "side").orderBy("nums", "row_idx")
-    stepped = stepped.withColumn("slot", F.row_number().over(alike))
-    p, g = (
-        stepped.where(F.col("side") == side).select("run_id", "block", "steps", "slot", F.col("nums").alias(f"{side}_nums"))
-        for side in "pg"
-    )
-    pairs = p.join(g, ["run_id", "block", "steps", "slot"], "full_outer")
-    ok = (
-        F.col("p_nums").isNotNull()
-        & F.col("g_nums").isNotNull()
-        & F.forall(F.zip_with("p_nums", "g_nums", lambda a, b: numbers_close(a, b)), lambda x: x)
-    )
-    return pairs.groupBy("run_id").agg(F.bool_and(ok).alias("rows_match"))
-
-
-def _ranked(c: Comparison, cols: DataFrame) -> DataFrame:
-    gc = cols.select("run_id", "gold_cols")
-    pred = c.pred_rows.select("run_id", "row_rank", F.col("m").alias("pm"))
-    gold = c.gold_rows.join(c.ok_runs.select("run_id", "question_id"), "question_id").select(
-        "run_id", "row_rank", F.col("m").alias("gm")
-    )
-    pairs = pred.join(gold, ["run_id", "row_rank"], "full_outer").join(gc, "run_id")
-    ok = (
-        F.col("pm").isNotNull()
-        & F.col("gm").isNotNull()
-        & F.forall(
-            "gold_cols", lambda col: cells_equal(F.try_element_at(F.col("pm"), col), F.try_element_at(F.col("gm"), col))
-        )
-    )
-    return pairs.groupBy("run_id").agg(F.bool_and(ok).alias("rank_rows_match"))
+def match_results_of(runs: DataFrame, questions: DataFrame) -> DataFrame:
+    """Strict and rank match of each ok run. Both tables of a run lie in one row, so only runs and gold answers are joined."""
 
+    def cells(name: str) -> Column:
+        return F.transform(name, lambda x: F.struct(x["row_idx"], x["col_idx"], x["col_name"], cell_number(x["value"]).alias("number"), cell_text(x["value"]).alias("text")))
 
-def match_results_of(c: Comparison) -> DataFrame:
-    cols = _gold_columns(c)
-    out = (
-        c.sizes.join(cols, "run_id")
-        .join(_strict(c, cols), "run_id", "left")
-        .join(_ranked(c, cols), "run_id", "left")
-    )
-    strict = (
-        F.when(F.col("gold_rows") == 0, F.lit(None).cast("boolean"))
-        .when(F.col("pred_rows") == 0, False)
-        .otherwise(F.col("same_columns") & F.coalesce("rows_match", F.lit(False)))
-    )
-    ranked = (
-        F.when(F.col("gold_rows") == 0, F.lit(None).cast("boolean"))
-        .when(F.col("pred_rows") == 0, False)
-        .otherwise(F.col("same_columns") & F.coalesce("rank_rows_match", F.lit(False)))
+    ok = runs.where(F.col("status") == "ok").select("run_id", "question_id", cells("rows").alias("found"))
+    gold = questions.select("question_id", cells("gold_rows").alias("gold"))
+    return ok.join(gold, "question_id", "left").select("run_id", "question_id", "found", "gold").mapInArrow(
+        compare_tables, "run_id long, question_id string, strict_match boolean, rank_match boolean"
     )
-    return out.select("run_id", "question_id", strict.alias("strict_match"), ranked.alias("rank_match"))
 
 
 def match_results(spark: SparkSession, root: str) -> DataFrame:
     """For each ok run: result equals gold in any row order (strict) and in the same order (rank)."""
-    return match_results_of(Comparison.read(spark, root))
+    return match_results_of(read_table(spark, root, "answer_runs"), read_table(spark, root, "eval_questions"))
 
 
 def _overlap(c: Comparison, k: int | None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.marketplace import marts as M
 from tessera.plans.marketplace import staging as S
+from tessera.sources.published import latest_version, published_folder
 from tessera.sources.tables import read_table, write_new
 
 MART_NAMES = (
@@ -68,6 +69,11 @@ class Marketplace:
         """Marts written earlier by ``write_marts``; staged views need the raw tables under ``root`` too."""
         return cls(spark, LazyTables(spark, root) if root else {}, {n: spark.read.parquet(f"{path.rstrip('/')}/{n}") for n in MART_NAMES})
 
+    @classmethod
+    def published(cls, spark: SparkSession, out: str | None = None, root: str | None = None) -> "Marketplace":
+        """The marts that were built last, under ``out`` or else the session's shared folder."""
+        return cls.from_marts(spark, latest_version(spark, published_folder(spark, "marketplace_marts", out)), root)
+
     def write_marts(self, path: str) -> str:
         """Write every mart under ``path``, where none may exist yet. Later marts are built from stored earlier ones."""
         base = path.rstrip("/")

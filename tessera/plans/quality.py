@@ -19,7 +19,8 @@ from tessera.operators import checks as C
 from tessera.operators import profiling as P
 from tessera import sources as S
 from tessera.plans.marketplace.warehouse import MART_NAMES, Marketplace
-from tessera.sources.tables import MARKETPLACE_TABLES, output_root, read_table, stored, table_path, write_new
+from tessera.sources.published import new_version, publish, published_folder
+from tessera.sources.tables import MARKETPLACE_TABLES, read_table, stored, table_path, write_new
 
 PROFILED_TABLES = (*MARKETPLACE_TABLES, "service_requests")
 
@@ -82,10 +83,11 @@ def load_audit(spark: SparkSession, root: str, loaded_at: datetime | None = None
 def load_marketplace_raw(
     spark: SparkSession, root: str, out: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Copy the six raw tables unchanged into a new run folder and return their load audit.
+    """Copy the six raw tables unchanged, publish them as ``marketplace_raw`` and return their load audit.
 
     Every table is checked first: a missing or empty table fails the job before anything is
-    written. Row counts are read from the written copies, so the audit describes what was stored.
+    written. Row counts are read from the written copies, so the audit describes what was stored. ``load_audit`` and
+    ``absent_tables``, the expected tables that it lacks, are published with the copies.
     """
     loaded_at = loaded_at or _now()
     sources = {}
@@ -97,10 +99,11 @@ def load_marketplace_raw(
             raise FileNotFoundError(f"raw table {name} is missing at {path}") from err
         if sources[name].isEmpty():
             raise ValueError(f"raw table {name} at {path} has no rows")
-    run = output_root(spark, out, "marketplace_load")
+    folder = published_folder(spark, "marketplace_raw", out)
+    version = new_version(folder)
     audit = None
     for name, df in sources.items():
-        target = write_new(df, f"{run}/raw/{name}")
+        target = write_new(df, table_path(version, name))
         stored = spark.read.parquet(target)
         row = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"),
@@ -110,12 +113,17 @@ def load_marketplace_raw(
             _wall_clock(loaded_at).alias("loaded_at"),
         )
         audit = row if audit is None else audit.unionByName(row)
-    write_new(audit, f"{run}/load_audit")
-    return spark.read.parquet(f"{run}/load_audit")
+    audit = spark.read.parquet(write_new(audit, table_path(version, "load_audit")))
+    write_new(check_tables_loaded(spark, root, audit), table_path(version, "absent_tables"))
+    publish(spark, folder, version)
+    return audit
 
 
 def check_tables_loaded(spark: SparkSession, root: str, audit: DataFrame | None = None) -> DataFrame:
-    """Expected raw tables with no row in the load audit (empty when all six are loaded)."""
+    """Expected raw tables with no row in the load audit (empty when all six are loaded).
+
+    ``audit`` may be the stored one of a load; without it, the tables under ``root`` are counted.
+    """
     audit = audit if audit is not None else load_audit(spark, root)
     expected = spark.createDataFrame([(n,) for n in MARKETPLACE_TABLES], "table_name string")
     return C.missing_names(expected, audit)
@@ -241,13 +249,15 @@ def check_fact_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_marketplace_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store all marts in a new run folder, test them as stored, and report rows and failed keys per mart.
+    """Store all marts, publish them in place of the former ones, and report rows and failed keys per mart, as stored.
 
-    The run folder lies under ``out``, or else under the shared folder. ``Marketplace.from_marts`` opens it again, and
-    every marketplace job takes the result in place of a data root. Failed keys are reported and stop nothing.
+    ``Marketplace.published`` opens the marts again, and every marketplace job takes the result in place of a data root.
+    They lie under ``out``, or else under the shared folder. Failed keys are reported and stop nothing.
     """
-    path = Marketplace.read(spark, root).write_marts(output_root(spark, out, "marketplace_warehouse"))
-    m = Marketplace.from_marts(spark, path)
+    folder = published_folder(spark, "marketplace_marts", out)
+    version = new_version(folder)
+    m = Marketplace.from_marts(spark, Marketplace.read(spark, root).write_marts(version))
+    publish(spark, folder, version)
     counts = [m.mart(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name in MART_NAMES]
     report = counts[0]
     for count in counts[1:]:

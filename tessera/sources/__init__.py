@@ -6,9 +6,6 @@ from tessera.sources.tables import (
     output_root,
     shared_folder,
     stored,
-    read_csv_lenient,
-    read_csv_strict,
-    read_csv_union_by_name,
     read_table,
     table_path,
     write_new,
@@ -20,9 +17,6 @@ __all__ = [
     "output_root",
     "shared_folder",
     "stored",
-    "read_csv_lenient",
-    "read_csv_strict",
-    "read_csv_union_by_name",
     "read_table",
     "table_path",
     "verify_manifest",

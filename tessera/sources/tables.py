@@ -1,7 +1,6 @@
 """Reading raw tables and writing job outputs.
 
-A data root holds one Parquet dataset per table, ``<root>/<name>.parquet``. Raw public CSV files can
-be read with :func:`read_csv_strict` (the load path) or :func:`read_csv_lenient` (the profiling path).
+A data root holds one Parquet dataset per table, ``<root>/<name>.parquet``. ``csv_texts`` reads delivered CSV files.
 Outputs go to a fresh run folder and are never written over an existing path.
 """
 
@@ -23,9 +22,6 @@ MARKETPLACE_TABLES = (
     "quality_ratings",
 )
 
-# Tokens the lenient profiling reader treats as NULL.
-NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "Not Applicable")
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -36,33 +32,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_csv_strict(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Header CSV with every column as text; a malformed row fails the read when it is materialized."""
-    return (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
-
-
-def read_csv_lenient(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV read permissively, with the usual NULL spellings turned into NULL."""
-    df = spark.read.option("header", True).option("mode", "PERMISSIVE").option("escape", '"').csv(path)
-    return df.select([F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) for c in df.columns])
-
-
-def read_csv_union_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Several CSV extracts aligned by column name, not position; missing columns become NULL."""
-    frames = [read_csv_strict(spark, p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def output_root(spark: SparkSession, out: str | None, job: str) -> str:
     """A new, unique folder for one run of a job.
 
@@ -82,15 +51,20 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return path
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+def shared_base(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without that setting."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local["):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="tessera-")
         spark.conf.set("spark.checkpoint.dir", base)
-    return f"{base.rstrip('/')}/tessera/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/tessera"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one."""
+    return f"{shared_base(spark)}/{uuid.uuid4().hex}"
 
 
 def stored(frame: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Delivered files against a stored manifest, on small made-up files."""
+"""Delivered files: held against a manifest, loaded and profiled, on small made-up files."""
 
 from __future__ import annotations
 
 import hashlib
 
-from tessera.plans.deliveries import verify_manifest
+import pytest
+
+from tessera.plans.deliveries import check_landing_files, load_deliveries, profile_delivered_files, verify_manifest
+from tessera.sources.csv_texts import read_files
+from tessera.sources.published import latest_version, publish, published_folder, read_published
 
 
 def test_first_difference_is_the_status(spark, tables):
@@ -18,3 +22,85 @@ def test_first_difference_is_the_status(spark, tables):
     assert {r.path: r.status for r in verify_manifest(spark, root).collect()} == {
         "a.csv": "ok", "b.csv": "sha256-mismatch", "c.csv": "size-mismatch", "d.csv": "missing", "empty.csv": "ok",
     }
+
+
+REQUIRED = (("a.csv", 5, 2), ("b.csv", 1, 1))
+FILES = {
+    # a byte order mark, a quoted line break, doubled quotes and a blank line
+    "one/a.csv": '\ufeffid,note\r\n1,"two\nlines, ""quoted"""\r\n\r\n2, x \r\n',
+    "one/b.csv": "k\n",
+    # the columns in another order, one more, and one that differs in case only
+    "two/a.csv": "note,id,ID\nNA,3,true\n,-4,False\n",
+    "two/b.csv": "k\n7\n8,9\n",
+    "three/a.csv": "<html>,\n1,2\n",
+    "three/b.csv": "",
+    "four/readme.txt": "no table",
+    "a.csv": "id\n1\n",
+    "b.csv": 'k\n"never closed\n5',
+}
+
+
+@pytest.fixture()
+def landing(tables):
+    return tables({"landing_files": (list(FILES.items()), "path string, content string")})
+
+
+def test_sound_files_are_loaded_and_others_set_aside(spark, landing, tmp_path):
+    report = load_deliveries(spark, landing, str(tmp_path), REQUIRED)
+    assert report.columns == ["delivery", "file_name", "table_name", "status", "row_count"]
+    assert {(r.delivery, r.file_name): (r.table_name, r.status, r.row_count) for r in report.collect()} == {
+        ("one", "a.csv"): ("a", "loaded", 2), ("one", "b.csv"): ("b", "empty", 0),
+        ("two", "a.csv"): ("a", "loaded", 2), ("two", "b.csv"): ("b", "malformed", 0),
+        ("three", "a.csv"): ("a", "rejected", 0), ("three", "b.csv"): ("b", "rejected", 0),
+        ("four", "a.csv"): ("a", "missing", 0), ("four", "b.csv"): ("b", "missing", 0),
+        ("", "a.csv"): ("a", "rejected", 0), ("", "b.csv"): ("b", "loaded", 1),
+    }
+    folder = published_folder(spark, "deliveries", str(tmp_path))
+    a = read_published(spark, folder, "a")
+    assert sorted(a.columns) == ["ID", "id_2", "note"]
+    rows = {(r["id_2"], r["ID"], r["note"]) for r in a.collect()}
+    assert rows == {("1", None, 'two\nlines, "quoted"'), ("2", None, " x "), ("3", "true", "NA"), ("-4", "False", "")}
+    assert [tuple(r) for r in read_published(spark, folder, "b").collect()] == [("never closed\n5",)]
+    kept = {(r.delivery, r.file_name): r.content for r in read_published(spark, folder, "quarantine").collect()}
+    assert kept == {tuple(p.rpartition("/")[::2]): FILES[p] for p in ("one/b.csv", "two/b.csv", "three/a.csv", "three/b.csv", "a.csv")}
+
+
+def test_faults_of_delivered_files(spark, landing):
+    faults = {(r.delivery, r.file_name): (r.size_bytes, r.column_count, r.errors) for r in check_landing_files(spark, landing, REQUIRED).collect()}
+    assert faults["three", "a.csv"] == (12, 2, ["html_page"])
+    assert faults["three", "b.csv"] == (0, 0, ["too_small", "unreadable_header"])
+    assert faults["", "a.csv"] == (5, 1, ["too_few_columns"])
+    assert faults["four", "b.csv"] == (0, 0, ["missing"])
+    assert len(faults) == 10 and faults["one", "a.csv"][1:] == (2, [])
+
+
+def test_profile_of_all_readable_files(spark, landing):
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in profile_delivered_files(spark, landing, REQUIRED).collect()}
+    assert got == {
+        ("a", "id"): ("bigint", 3, 5, 0), ("a", "note"): ("string", 2, 4, 2), ("a", "ID"): ("boolean", 1, 2, 0),
+        ("b", "k"): ("string", 3, 3, 0),
+    }
+
+
+def test_types_fit_every_value(spark, tables):
+    text = "big,decimal,none,mixed\n9223372036854775807,1,NULL,1\n+9223372036854775808,-.5e3,N/A,true\n"
+    root = tables({"landing_files": ([("x/a.csv", text)], "path string, content string")})
+    got = {r.column_name: r.column_type for r in profile_delivered_files(spark, root, REQUIRED).collect()}
+    assert got == {"big": "double", "decimal": "double", "none": "string", "mixed": "string"}
+
+
+def test_readers_open_the_version_published_last(spark, tmp_path):
+    folder = published_folder(spark, "numbers", str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        latest_version(spark, folder)
+    for n in (3, 5):
+        spark.range(n).write.parquet(f"{folder}/versions/v{n}/t.parquet")
+        publish(spark, folder, f"{folder}/versions/v{n}")
+        assert read_published(spark, folder, "t").count() == n
+    spark.range(9).write.parquet(f"{folder}/versions/v9/t.parquet")
+    assert read_published(spark, folder, "t").count() == 5
+
+
+def test_files_are_read_whole(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("a,b\n1,2\n")
+    assert [(r.path.rsplit("/", 1)[-1], r.content) for r in read_files(spark, str(tmp_path)).collect()] == [("x.csv", "a,b\n1,2\n")]
