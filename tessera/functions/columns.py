@@ -90,17 +90,16 @@ def hashed_key(*parts: str | Column) -> Column:
     return F.md5(F.concat_ws("|", *[col(p).cast("string") for p in parts]))
 
 
-_NUMBER_TEXT = r"(?i)^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)$"
+# Group 1 is the number.
+_NUMBER_TEXT = r"(?iU)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?)\s*%?\s*\z"
 
 
 def cell_number(c: str | Column) -> Column:
     """A result cell as a number: trim, drop '$' and ',', a trailing '%' divides by 100; else, and if not finite, NULL."""
-    s = F.regexp_replace(strip_ws(c), r"[$,]", "")
-    pct = s.endswith("%")
-    body = strip_ws(F.when(pct, s.substr(F.lit(1), F.length(s) - 1)).otherwise(s))
-    value = F.when(body.rlike(_NUMBER_TEXT), body.try_cast("double"))
-    finite = F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
-    return F.when(pct, finite / 100.0).otherwise(finite)
+    plain = F.regexp_replace(col(c), r"[$,]", "")
+    value = F.regexp_extract(plain, _NUMBER_TEXT, 1).try_cast("double")
+    parts = F.when(plain.rlike(r"(?U)%\s*\z"), 100.0).otherwise(1.0)
+    return F.when(F.abs(value) < float("inf"), value / parts)
 
 
 def cell_text(c: str | Column) -> Column:

@@ -6,8 +6,10 @@ turns the wide one-row result into long rows. Profiles of several tables are uni
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import heapq
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -96,23 +98,34 @@ def profile_key_coverage(tables: Mapping[str, DataFrame], keys: Mapping[str, Seq
     return _union(frames)
 
 
+def _smallest(n: int):
+    """Reduce a task's rows to the n smallest different values of each column."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list[str]] = {}
+        for batch in batches:
+            for name, column in zip(batch.schema.names, batch.columns):
+                different = {*found.get(name, ()), *column.unique().to_pylist()} - {None}
+                found[name] = heapq.nsmallest(n, different)
+        rows = [(name, value) for name, values in found.items() for value in values]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in zip(*rows)], ["column_name", "value"])
+
+    return keep
+
+
 def profile_samples(tables: Mapping[str, DataFrame], n_columns: int = 12, n_values: int = 5) -> DataFrame:
     """The smallest distinct non-NULL values (binary order) of each of the first columns of each table.
 
-    Values are de-duplicated by a partially aggregated group-by, and the per-column ranking filter
-    lets Spark keep only the first few values of each column in every task before the final sort,
-    so no column's full set of distinct values meets in one task.
+    Each task sends no more than ``n_values`` values of a column, however many different ones it reads.
     """
     frames = []
     for name, df in tables.items():
-        cols = df.columns[:n_columns]
-        entries = F.array(
-            *[F.struct(F.lit(c).alias("column_name"), _c(df, c).cast("string").alias("value")) for c in cols]
-        )
-        long = df.select(F.inline(entries)).where(F.col("value").isNotNull()).distinct()
+        texts = df.select(*(_c(df, c).cast("string").alias(c) for c in df.columns[:n_columns]))
+        few = texts.mapInArrow(_smallest(n_values), "column_name string, value string").distinct()
         w = Window.partitionBy("column_name").orderBy(F.col("value").asc())
         frames.append(
-            long.withColumn("value_rank", F.row_number().over(w))
+            few.withColumn("value_rank", F.row_number().over(w))
             .where(F.col("value_rank") <= n_values)
             .select(F.lit(name).alias("table_name"), "column_name", "value_rank", "value")
         )

@@ -122,8 +122,9 @@ def test_stored_marts_answer_as_the_raw_tables_do(spark, tmp_path):
     root = data_root("sf0.001")
     report = {r.table_name: r for r in quality.build_marketplace_warehouse(spark, root, str(tmp_path)).collect()}
     assert len(report) == 11 and report["dim_age_band"].row_count == 7
-    (run,) = tmp_path.iterdir()
-    stored = Marketplace.from_marts(spark, str(run))
+    again = {r.table_name: r for r in quality.build_marketplace_warehouse(spark, root, str(tmp_path)).collect()}
+    assert again == report
+    stored = Marketplace.published(spark, str(tmp_path))
     for job in (build.fact_premium, build.dim_geography, build.fact_plan_availability, mq.gold_silver_gap, mq.single_issuer_counties, mq.second_lowest_silver):
         raw, kept = job(spark, root), job(spark, stored)
         assert raw.columns == kept.columns
