@@ -26,6 +26,8 @@ BREAK = "\n"
 PARTS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Share of words that an edit may leave changed in linked lines.
 DIFFERENCE = 0.2
+#: Signs that stand for words when edits are counted: the ideographs of Unicode's basic block, so that different words hardly ever look alike.
+FIRST_SIGN, SIGNS = 0x4E00, 20_992
 BLOCK_BITS = 15
 BLOCKS = 4
 #: Words in a run, unless so many edits are allowed that only shorter runs are sure to be left.
@@ -90,7 +92,8 @@ def _signed_lines(docs: DataFrame, difference: float) -> DataFrame:
     words = lines.withColumn("words", F.array_remove(F.split(F.lower("line"), PARTS, -1), "")).where(F.size("words") > 0)
     hashed = words.select("document", "doc_id", "at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), _runs(F.col("words"), difference).alias("runs"))
     hashes = F.col("hashes")
-    signs = F.array_join(F.transform(hashes, lambda h: F.char(F.pmod(h, F.lit(94)) + 33)), "")
+    alphabet = F.split(F.lit("".join(map(chr, range(FIRST_SIGN, FIRST_SIGN + SIGNS)))), "")
+    signs = F.array_join(F.transform(hashes, lambda h: F.get(alphabet, F.pmod(h, F.lit(SIGNS)).cast("int"))), "")
     narrow, wide = simhash(hashes, 9), simhash(hashes, 31)
     return hashed.select(
         "document", "doc_id", "at", F.xxhash64(hashes).alias("line"), F.when(F.size(hashes) < 511, narrow).otherwise(wide).alias("bits"), signs.alias("signs"), "runs"

@@ -7,10 +7,11 @@ Everything runs as built-in functions on Spark columns.
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,27 +38,64 @@ TRAINING_ROWS = 2000
 
 #: Transitions are kept for the printable ASCII characters.
 _FIRST, _LETTERS = 32, 95
+#: Texts with more matches of a pattern than this are taken apart into rows.
+CROWDED = 256
+_KEYS = ("text_key", "check_key")
 _SPAN = "array<struct<start:int,end:int,place:int,kind:string>>"
 
 
-def _found(text: Column, form: Form, place: int, accept=None) -> Column:
-    """Spans of all matches, in code points. Texts between and within matches give their places by their lengths."""
+def _matches(text: Column, form: Form) -> Column:
+    """All matches, each with the number of characters since the one before."""
     matches = F.regexp_extract_all(text, F.lit(form.pattern), F.lit(0))
     between = F.split(text, form.pattern, -1)
-    pairs = F.zip_with(matches, F.slice(between, 1, F.size(matches)), lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap")))
+    return F.zip_with(matches, F.slice(between, 1, F.size(matches)), lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap")))
+
+
+def _fits(match: Column, form: Form, accept=None) -> Column:
+    part = F.regexp_extract(match, form.pattern, form.group) if form.group else match
+    fits = F.length(part) >= form.least
+    return fits & accept(match) if accept else fits
+
+
+def _span(start: Column, end: Column, place: int) -> Column:
+    kind = (*FORMS, RUN)[place].kind
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"), F.lit(place).alias("place"), F.lit(kind).alias("kind"))
+
+
+def _found(text: Column, form: Form, place: int, accept=None) -> Column:
+    """Spans of all matches, in code points. Texts between and within matches give their places by their lengths."""
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
         end = start + F.length(pair["match"])
-        part = F.regexp_extract(pair["match"], form.pattern, form.group) if form.group else pair["match"]
-        fits = F.length(part) >= form.least
-        fits = fits & accept(pair["match"]) if accept else fits
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(place).alias("place"), F.lit(form.kind).alias("kind")))
-        return F.struct(end.alias("at"), F.when(fits, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        spans = F.concat(state["spans"], F.array(_span(start, end, place)))
+        return F.struct(end.alias("at"), F.when(_fits(pair["match"], form, accept), spans).otherwise(state["spans"]).alias("spans"))
 
     none = F.array().cast(_SPAN)
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(form.pattern), F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(none)
+    return F.when(text.rlike(form.pattern), F.aggregate(_matches(text, form), start, step, lambda state: state["spans"])).otherwise(none)
+
+
+def _found_in_rows(texts: DataFrame, form: Form, place: int, accept=None) -> DataFrame:
+    """(text_key, check_key, span) of all matches. Each match is a row here, so time grows with their number only."""
+    rows = texts.select(*_KEYS, F.explode(F.transform(_matches(F.col("text"), form), lambda x, at: F.struct(at.alias("at"), x.alias("x")))).alias("m"))
+    size = F.length("m.x.match")
+    end = F.sum(F.col("m.x.gap") + size).over(Window.partitionBy(*_KEYS).orderBy("m.at"))
+    return rows.withColumn("end", end).where(_fits(F.col("m.x.match"), form, accept)).select(*_KEYS, _span(F.col("end") - size, F.col("end"), place).alias("span"))
+
+
+def _spans_of_crowded(texts: DataFrame, accept=None) -> DataFrame:
+    """(text_key, check_key, spans) of texts with very many matches, by the same rules as for all others."""
+    base = [_found_in_rows(texts, form, place) for place, form in enumerate(FORMS)]
+    found = functools.reduce(DataFrame.unionByName, base if accept is None else [*base, _found_in_rows(texts, RUN, len(FORMS), accept)])
+    by_start, from_end = (Window.partitionBy(*_KEYS).orderBy(order) for order in (F.asc("span.start"), F.desc("span.start")))
+    is_base = F.col("span.place") < len(FORMS)
+    # of the known spans, the one that reaches furthest among those before, and the next one after, decide
+    before = F.max(F.when(is_base, F.col("span.end"))).over(by_start.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.min(F.when(is_base, F.col("span.start"))).over(from_end.rangeBetween(Window.unboundedPreceding, -1))
+    free = (F.coalesce(before, F.lit(0)) <= F.col("span.start")) & (F.coalesce(after, F.col("span.end")) >= F.col("span.end"))
+    kept = found.select(*_KEYS, "span", (is_base | free).alias("kept")).where("kept")
+    return kept.groupBy(*_KEYS).agg(F.array_sort(F.collect_list("span")).alias("spans"))
 
 
 def labelled_strings(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -101,24 +139,38 @@ def letter_ratios(strings: DataFrame) -> list[float]:
     return [round(a - b, 3) for a, b in zip(chances(counts[1]), chances(counts[0]))]
 
 
-def find_secrets(docs: DataFrame, ratios: list[float] | None = None, margin: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float] | None = None, margin: float = 0.5, crowded: int = CROWDED) -> DataFrame:
     """Spans of secrets in whole texts: doc_id, and spans as an array of (start, end, place, kind) by start, then kind.
 
     Positions count code points; the end is exclusive. Matches of one form don't overlap, those of different forms may.
     With ``ratios`` from letter_ratios, runs that look random by ``margin`` per transition are added as kind ``random``
     where they touch no other span. Null and empty texts have no spans. One row comes out per input row, repeated rows
-    included; other columns are ignored.
+    included; other columns are ignored. Texts with more than ``crowded`` matches of a form are taken apart into rows.
     """
-    text = F.coalesce("text", F.lit(""))
-    spans = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.concat(*(_found(text, f, k) for k, f in enumerate(FORMS))).alias("base"), text.alias("text"))
-    if ratios is None:
-        return spans.select("doc_id", F.array_sort("base").alias("spans"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # a match has twelve characters at least, so most texts are told by their length
+    most = F.greatest(*(F.size(F.regexp_extract_all("text", F.lit(form.pattern), F.lit(0))) for form in (*FORMS, RUN)))
+    is_crowded = F.when(F.octet_length("text") > 12 * crowded, most > crowded).otherwise(False)
+    looks_random = None if ratios is None else _looks_random(ratios, margin)
+    few = texts.where(~is_crowded).select("doc_id", "text", F.concat(*(_found(F.col("text"), f, k) for k, f in enumerate(FORMS))).alias("base"))
+    if looks_random is None:
+        few = few.select("doc_id", F.array_sort("base").alias("spans"))
+    else:
+        more = few.select("doc_id", "base", _found(F.col("text"), RUN, len(FORMS), looks_random).alias("more"))
+        apart = F.filter("more", lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
+        few = more.select("doc_id", F.array_sort(F.concat("base", apart)).alias("spans"))
+    whole = texts.where(is_crowded).withColumns({"text_key": F.xxhash64("text"), "check_key": F.xxhash64(F.lit("second"), "text")})
+    spans = _spans_of_crowded(whole.dropDuplicates(_KEYS), looks_random)
+    many = whole.drop("text").join(spans, list(_KEYS), "left").select("doc_id", F.coalesce("spans", F.array().cast(_SPAN)).alias("spans"))
+    return few.unionByName(many)
+
+
+def _looks_random(ratios: list[float], margin: float):
+    """A test whether a run is likelier among random strings, by ``margin`` per transition."""
     table = F.split(F.lit(" ".join(map(str, ratios))), " ").cast("array<double>")
 
-    def looks_random(run: Column) -> Column:
+    def test(run: Column) -> Column:
         total = F.aggregate(_transitions(run), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
         return total > margin * (F.length(run) - 1)
 
-    more = spans.select("doc_id", "base", _found(F.col("text"), RUN, len(FORMS), looks_random).alias("more"))
-    apart = F.filter("more", lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    return more.select("doc_id", F.array_sort(F.concat("base", apart)).alias("spans"))
+    return test

@@ -111,6 +111,14 @@ def test_lines_with_a_fifth_of_the_words_edited(spark):
     assert left == left_by_all_pairs(lines)
 
 
+def test_lines_just_over_the_allowed_edits_stay(spark):
+    draw = random.Random(7)
+    lines = [words(draw, 5) for _ in range(1500)]
+    rows = [" ".join(line) for line in lines] + [" ".join([*line[:2], *words(draw, 2), line[4]]) for line in lines]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert remove_repeated_lines(frame).where("n_removed > 0").count() == 0
+
+
 def test_lines_that_differ_in_a_word_or_in_signs(spark):
     draw = random.Random(5)
     long = words(draw, 200)
