@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import stored
+
 
 @dataclass(frozen=True)
 class Form:
@@ -39,7 +41,7 @@ TRAINING_ROWS = 2000
 #: Transitions are kept for the printable ASCII characters.
 _FIRST, _LETTERS = 32, 95
 #: Texts with more matches of a pattern than this are taken apart into rows.
-CROWDED = 256
+CROWDED = 1024
 _KEYS = ("text_key", "check_key")
 _SPAN = "array<struct<start:int,end:int,place:int,kind:string>>"
 
@@ -152,17 +154,21 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, margin: flo
     most = F.greatest(*(F.size(F.regexp_extract_all("text", F.lit(form.pattern), F.lit(0))) for form in (*FORMS, RUN)))
     is_crowded = F.when(F.octet_length("text") > 12 * crowded, most > crowded).otherwise(False)
     looks_random = None if ratios is None else _looks_random(ratios, margin)
-    few = texts.where(~is_crowded).select("doc_id", "text", F.concat(*(_found(F.col("text"), f, k) for k, f in enumerate(FORMS))).alias("base"))
+    # one pass over the texts: those with few matches get their spans, the others are kept for later
+    parts = texts.withColumn("whole", F.when(is_crowded, F.col("text"))).withColumn("text", F.when(F.col("whole").isNull(), F.col("text")).otherwise(""))
+    few = parts.select("doc_id", "text", "whole", F.concat(*(_found(F.col("text"), f, k) for k, f in enumerate(FORMS))).alias("base"))
     if looks_random is None:
-        few = few.select("doc_id", F.array_sort("base").alias("spans"))
+        few = few.select("doc_id", "whole", F.array_sort("base").alias("spans"))
     else:
-        more = few.select("doc_id", "base", _found(F.col("text"), RUN, len(FORMS), looks_random).alias("more"))
+        more = few.select("doc_id", "whole", "base", _found(F.col("text"), RUN, len(FORMS), looks_random).alias("more"))
         apart = F.filter("more", lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-        few = more.select("doc_id", F.array_sort(F.concat("base", apart)).alias("spans"))
-    whole = texts.where(is_crowded).withColumns({"text_key": F.xxhash64("text"), "check_key": F.xxhash64(F.lit("second"), "text")})
-    spans = _spans_of_crowded(whole.dropDuplicates(_KEYS), looks_random)
-    many = whole.drop("text").join(spans, list(_KEYS), "left").select("doc_id", F.coalesce("spans", F.array().cast(_SPAN)).alias("spans"))
-    return few.unionByName(many)
+        few = more.select("doc_id", "whole", F.array_sort(F.concat("base", apart)).alias("spans"))
+    few = stored(few)
+    keys = {"text_key": F.xxhash64("text"), "check_key": F.xxhash64(F.lit("second"), "text")}
+    many = few.where("whole is not null").select("doc_id", F.col("whole").alias("text")).withColumns(keys)
+    spans = _spans_of_crowded(many.dropDuplicates(_KEYS), looks_random)
+    found = many.drop("text").join(spans, list(_KEYS), "left").select("doc_id", F.coalesce("spans", F.array().cast(_SPAN)).alias("spans"))
+    return few.where("whole is null").select("doc_id", "spans").unionByName(found)
 
 
 def _looks_random(ratios: list[float], margin: float):
