@@ -171,10 +171,7 @@ def resolve_counties(geo: DataFrame, counties: DataFrame) -> DataFrame:
     """Look up each county geography in the county table of its state.
 
     A 4-5 digit value matches the full FIPS, 1-3 digits the county FIPS (both zero-padded), anything
-    else the case-folded county name. The state equality is the hash key and the alternatives are a
-    residual condition. The lookup is a reference table of a few thousand counties, so it is
-    broadcast once its row count is checked; a lookup beyond the bound is shuffled and merged on
-    the state instead.
+    else the case-folded county name. The form of the value decides which of them the single join key holds.
     """
     lk = prepare_counties(counties)
     raw = trim_spaces(F.col("county_name"))

@@ -2,8 +2,7 @@
 
 The fact keeps every extract row (repeats and later versions of a request included), parses the
 two timestamps, upper-trims the borough and derives whole response hours and a closed flag. The
-transformation is a single narrow projection, so it is the same for a batch of extracts and for a
-stream of them.
+transformation is a single narrow projection.
 """
 
 from __future__ import annotations
