@@ -19,9 +19,9 @@ from tessera.llm.labelled import held_out, training_texts
 from tessera.llm.words import slices, split_words
 
 PASSAGE_WORDS = 64
-#: At most this many labelled documents are learned from, and at most so many passages of each.
+#: At most this many labelled documents are learned from. Longer ones are learned from as so many parts.
 TRAINING_ROWS = 2000
-TRAINING_PASSAGES = 100
+TRAINING_PARTS = 400
 
 _SIGNS = '!"#$%&\'()*+,-./:;<=>?@[\\]^_`{|}~'
 _CLASS = np.zeros(256, np.int64)  # 0: control characters
@@ -126,22 +126,30 @@ class PassageModel:
         return self._forward(features, first)["p"]
 
 
+def _in_parts(passages: np.ndarray, most: int = TRAINING_PARTS) -> np.ndarray:
+    """The features of all passages, where there are more than ``most`` as means over that many runs of neighbours."""
+    if len(passages) <= most:
+        return passages
+    edges = np.arange(most + 1) * len(passages) // most
+    return np.add.reduceat(passages, edges[:-1]) / np.diff(edges)[:, None]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS) -> PassageModel:
     """Learn from at most ``rows`` documents with a label 0 or 1; held-out ids and other labels are left out.
 
-    Only their features come to the session's process. Documents of over TRAINING_PASSAGES passages are
-    scored like any other, but not learned from. Without labelled rows the model gives 0.5 to every text.
+    Only their features come to the session's process, of very long documents as means over neighbouring passages, so
+    that memory has a bound. Without labelled rows the model gives 0.5 to every text.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in slices(batch):
                 found, first = encode_passages(data, offsets)
-                packed = [found[a:b].astype("<f4").tobytes() if b - a <= TRAINING_PASSAGES else None for a, b in zip(first, first[1:])]
+                packed = [_in_parts(found[a:b]).astype("<f4").tobytes() for a, b in zip(first, first[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), part.column("target")], ["features", "target"])
 
     chosen = training_texts(docs, labels, label, rows).mapInArrow(features, "features binary, target double")
-    found = chosen.where("features is not null").toArrow().sort_by([("features", "ascending"), ("target", "ascending")])
+    found = chosen.toArrow().sort_by([("features", "ascending"), ("target", "ascending")])
     bags = [np.frombuffer(b, "<f4").reshape(-1, FEATURES) for b in found.column("features").to_pylist()]
     first = np.concatenate(([0], np.cumsum([len(b) for b in bags]))).astype(int)
     stacked = np.concatenate(bags).astype(float) if bags else np.zeros((0, FEATURES))

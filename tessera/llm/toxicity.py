@@ -164,11 +164,11 @@ def _logistic(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, size: i
     return weights, bias
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS, lexicon_size: int = LEXICON) -> ToxicityModel:
     """Learn word weights from at most ``rows`` documents with a label 0 or 1, and the letter model from all texts.
 
     Held-out ids and other labels are left out. Words get a weight if they are in several toxic documents and far
-    more often there than elsewhere, LEXICON words at most. Without toxic rows every text gets the same low score.
+    more often there than elsewhere, ``lexicon_size`` words at most, the clearest ones first. Without toxic rows every text gets the same low score.
     """
     letters = letter_model(docs)
 
@@ -185,7 +185,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
         F.sum("target").alias("toxic"), F.count("*").alias("n")
     )
     lead = F.col("toxic") - F.col("n") * (1 + share) / 2
-    lexicon = [r.word for r in counted.where((F.col("toxic") >= 4) & (lead > 0)).orderBy(lead.desc(), "word").limit(LEXICON).collect()]
+    lexicon = [r.word for r in counted.where((F.col("toxic") >= 4) & (lead > 0)).orderBy(lead.desc(), "word").limit(lexicon_size).collect()]
     if not lexicon:
         return ToxicityModel(Restorer(letters), {}, float(np.log(share / (1 - share))))
     known = F.array_intersect("words", F.lit(lexicon))
