@@ -11,19 +11,25 @@ functions on Spark columns.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
 from tessera.llm.near_duplicates import _mixed, _more_stars, _pairs
-from tessera.llm.tables import stored
+from tessera.llm.tables import stored_alone
+from tessera.llm.words import ragged, run_hashes, slices, split_words, text_bytes
 
 BREAK = "\n"
 #: What parts the words of a line: ASCII spaces, control characters and signs.
-PARTS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_APART = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 #: Share of words that an edit may leave changed in linked lines.
 DIFFERENCE = 0.2
 #: Signs that stand for words when edits are counted: the ideographs of Unicode's basic block, so that different words hardly ever look alike.
@@ -34,70 +40,112 @@ BLOCKS = 4
 RUN = 3
 #: Times that lines with a run in common are compared with another centre before all that are still apart.
 TURNS = 2
-
-
-def _bits(start: int, step: int) -> int:
-    """A number whose bits start, start + step and so on are set, below bit 62 rounded down to whole lanes."""
-    return sum(1 << k for k in range(start, 63 // step * step, step))
-
-
-def simhash(hashes: Column, lane: int) -> Column:
-    """Bit by bit, whether more than half of the 64-bit hashes have it set; bits from 60 on are undefined.
-
-    One sum counts every ``lane``-th bit at once, each in a lane of so many bits. There may be fewer than 2^lane hashes.
-    """
-    ones, tops = _bits(0, lane), _bits(lane - 1, lane)
-    empty = F.struct(*(F.lit(0).cast("long").alias(f"s{k}") for k in range(lane)))
-
-    def add(sums: Column, value: Column) -> Column:
-        return F.struct(*((sums[f"s{k}"] + F.shiftrightunsigned(value, k).bitwiseAND(ones)).alias(f"s{k}") for k in range(lane)))
-
-    # a lane that counts more than half overflows into its highest bit
-    lift = ((1 << (lane - 1)) - 1 - F.floor(F.size(hashes) / 2)) * F.lit(ones)
-
-    def close(sums: Column) -> Column:
-        found = F.lit(0).cast("long")
-        for k in range(lane):
-            found = found.bitwiseOR(F.shiftrightunsigned((sums[f"s{k}"] + lift).bitwiseAND(tops), lane - 1 - k))
-        return found
-
-    return F.aggregate(hashes, empty, add, close)
-
-
-def _runs(words: Column, difference: float) -> Column:
-    """Hashes of the line's longest runs of words, of which lines within the allowed edits have at least one in common.
+#: Shares in which the runs are shuffled one after the other: more of them take less disk space and more time.
+SHARES = 2
+#: Lines whose runs are sorted at once, as a power of two.
+LINE_BITS = 20
+
+
+def _worded_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The lines of a slice of texts that have a word: their text, place and hash; then all word hashes, their lengths and each line's first one."""
+    data, offsets = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
+    words = split_words(data, offsets, _APART)
+    breaks = np.flatnonzero(data == ord(BREAK))
+    text = np.repeat(np.arange(len(texts)), words.per_text())
+    before = np.searchsorted(breaks, words.starts)
+    fresh = np.ones(len(text), bool)
+    fresh[1:] = (before[1:] != before[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(fresh)
+    at = before[first] - np.searchsorted(breaks, offsets[text[first]])
+    edges = np.append(first, len(text))
+    hashes = words.hashes()
+    return text[first], at, run_hashes(hashes, edges[:-1], edges[1:]).view(np.int64), hashes, words.ends - words.starts, edges
+
+
+def simhash(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each line, the bits that more than half of its words' hashes have set."""
+    if len(edges) < 2:
+        return np.zeros(0, np.int64)
+    columns = hashes.view(np.uint8).reshape(-1, 8)
+    half = np.diff(edges)[:, None]
+    signs = np.empty((len(edges) - 1, 8), np.uint8)
+    for k in range(8):
+        ones = np.unpackbits(columns[:, k]).reshape(-1, 8)
+        signs[:, k] = np.packbits(2 * np.add.reduceat(ones, edges[:-1], axis=0, dtype=np.int64) > half, axis=1)[:, 0]
+    return signs.view(np.int64)[:, 0]
+
+
+def _signs(hashes: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Each line as a string with one sign for each word."""
+    points = FIRST_SIGN + (hashes % np.uint64(SIGNS)).astype(np.int64)
+    # three bytes of UTF-8 for every sign
+    data = np.stack((0xE0 | points >> 12, 0x80 | points >> 6 & 63, 0x80 | points & 63), axis=1).astype(np.uint8)
+    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer((3 * edges).astype(np.int32)), pa.py_buffer(data.tobytes()))
+
+
+def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, _, _ in slices(batch):
+            text, at, line, hashes, _, edges = _worded_lines(rows.column("text"))
+            owner = pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column("document").take(owner),
+                    rows.column("doc_id").take(owner),
+                    pa.array(at.astype(np.int32)),
+                    pa.array(line),
+                    pa.array(simhash(hashes, edges)),
+                    _signs(hashes, edges),
+                ],
+                ["document", "doc_id", "at", "line", "bits", "signs"],
+            )
+
+
+def line_runs(hashes: np.ndarray, lengths: np.ndarray, edges: np.ndarray, difference: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's longest runs of words, of which lines within the allowed edits have at least one in common.
 
     A run starts at each word; the last ones are cut short by the end of the line. An edit changes ``size`` runs at most, so
     of n words' runs no more than size * difference * n are missing in the other line. The first run in any fixed order that
     both have is thus among the first of each, one more than may be missing. Runs with more bytes come first, as they are rarer.
-    Hashes of 32 bits halve the disk space; lines that share one by chance are told apart by their words.
+    Returns the line and the hash of each run. Hashes of 32 bits halve the disk space; lines that share one by chance are told
+    apart by their words.
     """
     size = max(1, min(RUN, math.ceil(1 / difference) - 1)) if difference > 0 else RUN
-
-    def run(word: Column, at: Column) -> Column:
-        parts = [word, *(F.get(words, at + k) for k in range(1, size))]
-        length = sum((F.coalesce(F.octet_length(part), F.lit(0)) for part in parts[1:]), F.octet_length(word))
-        rank = F.shiftleft((F.lit(255) - F.least(length, F.lit(255))).cast("long"), 55)
-        return rank.bitwiseOR(F.shiftrightunsigned(F.xxhash64(*parts), 9))
-
-    missing = F.floor(F.size(words) * (size * difference) + 1e-6).cast("int")
-    first = F.slice(F.sort_array(F.array_distinct(F.transform(words, run))), 1, missing + 1)
+    counts = np.diff(edges)
     # shorter lines have no near copies but equal ones
-    return F.when((F.size(words) + 1) * difference + 1e-6 >= 1, F.transform(first, lambda r: F.hash(r)))
-
-
-def _signed_lines(docs: DataFrame, difference: float) -> DataFrame:
-    """One row per line that has a word: its place, a hash of its words, its SimHash, its words as one sign each, and its runs."""
-    lines = docs.select("document", "doc_id", F.posexplode(F.split("text", BREAK, -1)).alias("at", "line"))
-    words = lines.withColumn("words", F.array_remove(F.split(F.lower("line"), PARTS, -1), "")).where(F.size("words") > 0)
-    hashed = words.select("document", "doc_id", "at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), _runs(F.col("words"), difference).alias("runs"))
-    hashes = F.col("hashes")
-    alphabet = F.split(F.lit("".join(map(chr, range(FIRST_SIGN, FIRST_SIGN + SIGNS)))), "")
-    signs = F.array_join(F.transform(hashes, lambda h: F.get(alphabet, F.pmod(h, F.lit(SIGNS)).cast("int"))), "")
-    narrow, wide = simhash(hashes, 9), simhash(hashes, 31)
-    return hashed.select(
-        "document", "doc_id", "at", F.xxhash64(hashes).alias("line"), F.when(F.size(hashes) < 511, narrow).otherwise(wide).alias("bits"), signs.alias("signs"), "runs"
-    )
+    counts = np.where((counts + 1) * difference + 1e-6 >= 1, counts, 0)
+    total = np.concatenate(([0], np.cumsum(lengths)))
+    found = []
+    for low in range(0, len(counts), 1 << LINE_BITS):
+        part = counts[low : low + (1 << LINE_BITS)]
+        owner, place = ragged(part)
+        starts = edges[low + owner] + place
+        ends = np.minimum(starts + size, edges[low + owner + 1])
+        short = (63 - np.minimum(total[ends] - total[starts], 63)).astype(np.uint64)
+        # sorted by line, then length, then hash: 20, 6 and 38 bits of one number
+        keys = owner.astype(np.uint64) << np.uint64(64 - LINE_BITS) | short << np.uint64(58 - LINE_BITS) | run_hashes(hashes, starts, ends) >> np.uint64(6 + LINE_BITS)
+        keys = np.unique(keys)
+        owner = (keys >> np.uint64(64 - LINE_BITS)).astype(np.int64)
+        _, place = ragged(np.bincount(owner, minlength=len(part)))
+        chosen = place <= np.floor(part * (size * difference) + 1e-6)[owner]
+        found.append((low + owner[chosen], (keys[chosen] >> np.uint64(26 - LINE_BITS)).astype(np.uint32).view(np.int32)))
+    return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int32))
+
+
+def _runs(difference: float, share: int):
+    """Emit the runs of all lines whose hash leaves ``share`` when divided by SHARES, each line once for a slice of texts."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, _, _ in slices(batch):
+                _, _, line, hashes, lengths, edges = _worded_lines(rows.column("text"))
+                owner, bucket = line_runs(hashes, lengths, edges, difference)
+                again = np.ones(len(line), bool)
+                again[np.unique(line, return_index=True)[1]] = False
+                chosen = (bucket % SHARES == share) & ~again[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[chosen]), pa.array(line[owner[chosen]])], ["bucket", "node"])
+
+    return runs
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -120,16 +168,20 @@ def _candidates(lines: DataFrame) -> DataFrame:
     )
 
 
-def _shared_runs(lines: DataFrame) -> DataFrame:
-    """(bucket, node): the runs that different lines have in common, with these lines."""
-    different = lines.where("runs is not null").select("line", "runs").dropDuplicates(["line"])
-    hits = different.select(F.explode(F.array_distinct("runs")).alias("bucket"), F.col("line").alias("node"))
-    return hits.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n")
+def _shared_runs(texts: DataFrame, difference: float) -> DataFrame:
+    """(bucket, node): the runs that different lines have in common, with these lines. Shares of the runs follow one another to save disk space."""
+    shares = []
+    for share in range(SHARES):
+        hits = texts.select("text").mapInArrow(_runs(difference, share), "bucket int, node long")
+        bucket = Window.partitionBy("bucket")
+        ends = hits.withColumns({"low": F.min("node").over(bucket), "high": F.max("node").over(bucket)})
+        shares.append(stored_alone(ends.where("low < high").select("bucket", "node").distinct()))
+    return functools.reduce(DataFrame.unionByName, shares)
 
 
 def _apart(lines: DataFrame, mixed: DataFrame, difference: float) -> DataFrame:
     """All pairs of lines with a run in common that are in different groups and close enough in length."""
-    sized = mixed.join(lines.select(F.col("line").alias("node"), F.length("signs").alias("size")).distinct(), "node")
+    sized = mixed.join(lines.select(F.col("line").alias("node"), F.length("signs").alias("size")), "node")
     # pairs within the run's main group need no comparison, so one side leaves it out
     main = (
         mixed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -144,8 +196,7 @@ def _apart(lines: DataFrame, mixed: DataFrame, difference: float) -> DataFrame:
 def _linked(pairs: DataFrame, lines: DataFrame, difference: float) -> DataFrame:
     """The pairs of lines with at most the share ``difference`` of their words edited."""
     one, two = (
-        lines.join(pairs.select(F.col(side).alias("line")).distinct(), "line", "left_semi").groupBy("line").agg(F.min("signs").alias("signs")).toDF(side, f"signs_{side}")
-        for side in "ab"
+        lines.select(F.col("line").alias(side), F.col("signs").alias(f"signs_{side}")) for side in "ab"
     )
     allowed = F.floor(difference * F.greatest(F.length("signs_a"), F.length("signs_b"))).cast("int")
     return (
@@ -166,19 +217,22 @@ def remove_repeated_lines(docs: DataFrame, difference: float = DIFFERENCE) -> Da
     """
     keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_document").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "text")
-    lines = stored(_signed_lines(texts, difference))
+    lines = stored_alone(texts.mapInArrow(_sign_lines, "document long, doc_id long, at int, line long, bits long, signs string"))
     # equal lines have equal hashes: one row for each, however often it occurs
-    different = lines.select("line", "bits").distinct()
-    links = stored(_linked(stored(_candidates(different)), lines, difference))
-    shared = stored(_shared_runs(lines))
+    candidates = stored_alone(_candidates(lines.select("line", "bits").distinct()))
+    shared = _shared_runs(texts, difference)
+    met = shared.select(F.col("node").alias("line")).unionByName(candidates.select(F.explode(F.array("a", "b")).alias("line"))).distinct()
+    # the words of lines that are compared with any other
+    words = stored_alone(lines.select("line", "signs").join(met, "line", "left_semi").dropDuplicates(["line"]))
+    links = stored_alone(_linked(candidates, words, difference))
     for turn in range(TURNS):
         mixed = _mixed(shared, components(links))
-        links = stored(links.unionByName(_linked(stored(_more_stars(mixed, turn)), lines, difference)))
-    mixed = stored(_mixed(shared, components(links)))
-    links = links.unionByName(_linked(stored(_apart(lines, mixed, difference)), lines, difference))
+        links = stored_alone(links.unionByName(_linked(stored_alone(_more_stars(mixed, turn)), words, difference)))
+    mixed = stored_alone(_mixed(shared, components(links)))
+    links = links.unionByName(_linked(stored_alone(_apart(words, mixed, difference)), words, difference))
     groups = components(links).withColumnRenamed("node", "line")
     placed = lines.select("document", "doc_id", "at", "line").join(groups, "line", "left").select("document", "doc_id", "at", F.coalesce("component", "line").alias("group"))
-    placed = stored(placed)
+    placed = stored_alone(placed)
     first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "at", "document")).alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = (
         placed.join(first, "group")

@@ -6,8 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.tables import read_table, stored
 
-__all__ = ["read", "stored"]
+__all__ = ["read", "stored", "stored_alone"]
+
+#: Whether Spark deletes the shuffle files of a query as soon as the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
+
+
+def stored_alone(frame: DataFrame) -> DataFrame:
+    """Like ``stored``, and free the disk space of the shuffles at once: the stored table replaces them."""
+    conf = frame.sparkSession.conf
+    before = conf.get(CLEANUP, None)
+    conf.set(CLEANUP, "true")
+    try:
+        return stored(frame)
+    finally:
+        conf.unset(CLEANUP) if before is None else conf.set(CLEANUP, before)
