@@ -5,8 +5,8 @@ SimHashes differ in up to two bits agree in two of four blocks of bits, so each
 all lines are compared with one of them only, by the edit distance between their words. That links most near copies
 cheaply. An exact pass finds the rest: lines within the allowed edits have one of their longest runs of three words in
 common. Lines that share such a run are compared with a few centres first, then with every line that is still in another
-group. What hangs together is one group, of which the first line in the corpus stays. Everything runs as built-in
-functions on Spark columns.
+group. What hangs together is one group, of which the first line in the corpus stays. Words, SimHashes and runs are
+computed on the bytes of Arrow batches; Spark's own functions do the rest.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ TURNS = 2
 #: Shares in which the runs are shuffled one after the other: more of them take less disk space and more time.
 SHARES = 2
 #: Lines whose runs are sorted at once, as a power of two.
-LINE_BITS = 20
+LINE_BITS = 12
 
 
 def _worded_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -83,6 +83,15 @@ def _signs(hashes: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer((3 * edges).astype(np.int32)), pa.py_buffer(data.tobytes()))
 
 
+def _marks(hashes: np.ndarray, edges: np.ndarray) -> list[pa.Array]:
+    """For each line, 128 marks of which every word sets one. An edit changes two marks at most."""
+    if len(edges) < 2:
+        return [pa.array([], pa.int64())] * 2
+    mark = np.uint64(1) << (hashes >> np.uint64(58))
+    second = hashes >> np.uint64(57) & np.uint64(1) == 1
+    return [pa.array(np.bitwise_or.reduceat(np.where(side, mark, np.uint64(0)), edges[:-1]).view(np.int64)) for side in (~second, second)]
+
+
 def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, _, _ in slices(batch):
@@ -96,8 +105,9 @@ def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(line),
                     pa.array(simhash(hashes, edges)),
                     _signs(hashes, edges),
+                    *_marks(hashes, edges),
                 ],
-                ["document", "doc_id", "at", "line", "bits", "signs"],
+                ["document", "doc_id", "at", "line", "bits", "signs", "marks", "more_marks"],
             )
 
 
@@ -107,8 +117,7 @@ def line_runs(hashes: np.ndarray, lengths: np.ndarray, edges: np.ndarray, differ
     A run starts at each word; the last ones are cut short by the end of the line. An edit changes ``size`` runs at most, so
     of n words' runs no more than size * difference * n are missing in the other line. The first run in any fixed order that
     both have is thus among the first of each, one more than may be missing. Runs with more bytes come first, as they are rarer.
-    Returns the line and the hash of each run. Hashes of 32 bits halve the disk space; lines that share one by chance are told
-    apart by their words.
+    Returns the line and the hash of each run.
     """
     size = max(1, min(RUN, math.ceil(1 / difference) - 1)) if difference > 0 else RUN
     counts = np.diff(edges)
@@ -122,14 +131,14 @@ def line_runs(hashes: np.ndarray, lengths: np.ndarray, edges: np.ndarray, differ
         starts = edges[low + owner] + place
         ends = np.minimum(starts + size, edges[low + owner + 1])
         short = (63 - np.minimum(total[ends] - total[starts], 63)).astype(np.uint64)
-        # sorted by line, then length, then hash: 20, 6 and 38 bits of one number
+        # sorted by line, then length, then hash, all in one number
         keys = owner.astype(np.uint64) << np.uint64(64 - LINE_BITS) | short << np.uint64(58 - LINE_BITS) | run_hashes(hashes, starts, ends) >> np.uint64(6 + LINE_BITS)
         keys = np.unique(keys)
         owner = (keys >> np.uint64(64 - LINE_BITS)).astype(np.int64)
         _, place = ragged(np.bincount(owner, minlength=len(part)))
         chosen = place <= np.floor(part * (size * difference) + 1e-6)[owner]
-        found.append((low + owner[chosen], (keys[chosen] >> np.uint64(26 - LINE_BITS)).astype(np.uint32).view(np.int32)))
-    return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int32))
+        found.append((low + owner[chosen], (keys[chosen] & np.uint64((1 << 64 - LINE_BITS) - 1)).view(np.int64)))
+    return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
 def _runs(difference: float, share: int):
@@ -143,7 +152,7 @@ def _runs(difference: float, share: int):
                 again = np.ones(len(line), bool)
                 again[np.unique(line, return_index=True)[1]] = False
                 chosen = (bucket % SHARES == share) & ~again[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(bucket[chosen]), pa.array(line[owner[chosen]])], ["bucket", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[chosen]), pa.array(line[owner[chosen]])], ["run", "node"])
 
     return runs
 
@@ -169,28 +178,35 @@ def _candidates(lines: DataFrame) -> DataFrame:
 
 
 def _shared_runs(texts: DataFrame, difference: float) -> DataFrame:
-    """(bucket, node): the runs that different lines have in common, with these lines. Shares of the runs follow one another to save disk space."""
+    """(bucket, node): different lines that have runs in common.
+
+    A long passage gives many runs with the same lines. Runs whose lines have the same ends in two orders share a bucket, so
+    such a passage is one bucket and no two lines with a common run are parted. Shares of the runs follow one another to save
+    disk space.
+    """
     shares = []
     for share in range(SHARES):
-        hits = texts.select("text").mapInArrow(_runs(difference, share), "bucket int, node long")
-        bucket = Window.partitionBy("bucket")
-        ends = hits.withColumns({"low": F.min("node").over(bucket), "high": F.max("node").over(bucket)})
-        shares.append(stored_alone(ends.where("low < high").select("bucket", "node").distinct()))
-    return functools.reduce(DataFrame.unionByName, shares)
+        hits = texts.select("text").mapInArrow(_runs(difference, share), "run long, node long")
+        run = Window.partitionBy("run")
+        ends = hits.withColumns({"low": F.min("node").over(run), "high": F.max("node").over(run), "other": F.min(F.xxhash64("node")).over(run)})
+        shares.append(stored_alone(ends.where("low < high").select(F.xxhash64("low", "high", "other").alias("bucket"), "node").distinct()))
+    return stored_alone(functools.reduce(DataFrame.unionByName, shares).distinct())
 
 
 def _apart(lines: DataFrame, mixed: DataFrame, difference: float) -> DataFrame:
-    """All pairs of lines with a run in common that are in different groups and close enough in length."""
-    sized = mixed.join(lines.select(F.col("line").alias("node"), F.length("signs").alias("size")), "node")
+    """All pairs of lines with a run in common that are in different groups and close enough in length and marks."""
+    sized = mixed.join(lines.select(F.col("line").alias("node"), F.length("signs").alias("size"), "marks", "more_marks"), "node")
     # pairs within the run's main group need no comparison, so one side leaves it out
     main = (
         mixed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         .groupBy("bucket").agg(F.max(F.struct("n", "component")).getField("component").alias("main"))
     )
     split = sized.join(main, "bucket")
-    other = split.where("component <> main").select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size")))
+    other = split.where("component <> main").select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "marks", "more_marks")))
     near = F.abs(F.col("size") - F.col("size_b")) <= F.greatest("size", "size_b") * difference + 1e-6
-    return _pairs(split.join(other, "bucket").where("component <> component_b").where(near), "node_b")
+    changed = F.bit_count(F.col("marks").bitwiseXOR(F.col("marks_b"))) + F.bit_count(F.col("more_marks").bitwiseXOR(F.col("more_marks_b")))
+    alike = changed <= 2 * (F.greatest("size", "size_b") * difference + 1e-6)
+    return _pairs(split.join(other, "bucket").where("component <> component_b").where(near & alike), "node_b")
 
 
 def _linked(pairs: DataFrame, lines: DataFrame, difference: float) -> DataFrame:
@@ -217,16 +233,16 @@ def remove_repeated_lines(docs: DataFrame, difference: float = DIFFERENCE) -> Da
     """
     keyed = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_document").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "text")
-    lines = stored_alone(texts.mapInArrow(_sign_lines, "document long, doc_id long, at int, line long, bits long, signs string"))
+    lines = stored_alone(texts.mapInArrow(_sign_lines, "document long, doc_id long, at int, line long, bits long, signs string, marks long, more_marks long"))
     # equal lines have equal hashes: one row for each, however often it occurs
     candidates = stored_alone(_candidates(lines.select("line", "bits").distinct()))
     shared = _shared_runs(texts, difference)
     met = shared.select(F.col("node").alias("line")).unionByName(candidates.select(F.explode(F.array("a", "b")).alias("line"))).distinct()
     # the words of lines that are compared with any other
-    words = stored_alone(lines.select("line", "signs").join(met, "line", "left_semi").dropDuplicates(["line"]))
+    words = stored_alone(lines.select("line", "signs", "marks", "more_marks").join(met, "line", "left_semi").dropDuplicates(["line"]))
     links = stored_alone(_linked(candidates, words, difference))
     for turn in range(TURNS):
-        mixed = _mixed(shared, components(links))
+        mixed = stored_alone(_mixed(shared, components(links)))
         links = stored_alone(links.unionByName(_linked(stored_alone(_more_stars(mixed, turn)), words, difference)))
     mixed = stored_alone(_mixed(shared, components(links)))
     links = links.unionByName(_linked(stored_alone(_apart(words, mixed, difference)), words, difference))
