@@ -13,6 +13,7 @@ CATALOG = "slug string, name string, expression string, dimensions array<string>
 RUNS = "run_id bigint, system string, question_id string, repeat_index int, status string, failure_type string, metric_definitions array<string>"
 ROUTED = [
     stability.route_error_overlap,
+    routing.route_questions,
 ]
 
 
