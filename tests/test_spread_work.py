@@ -14,6 +14,7 @@ RUNS = "run_id bigint, system string, question_id string, repeat_index int, stat
 ROUTED = [
     stability.route_error_overlap,
     routing.route_questions,
+    routing.score_routes,
 ]
 
 
