@@ -7,6 +7,9 @@ import re
 import pytest
 
 from tessera.plans.evaluation import routing, stability
+from tessera.plans.marketplace.warehouse import Marketplace
+
+from small_market import tables_of_market
 
 QUESTIONS = "question_id string, question string, metrics array<string>, paraphrases array<string>"
 CATALOG = "slug string, name string, expression string, dimensions array<string>, caveats array<string>"
@@ -18,6 +21,16 @@ ROUTED = [
 ]
 
 
+def mart_to_store(spark, root):
+    """The premium mart as jobs store it that build all marts."""
+    return Marketplace.read(spark, root).mart("fact_premium")
+
+
+PREMIUMS = [
+    mart_to_store,
+]
+
+
 def plan_of(frame, capsys) -> str:
     capsys.readouterr()
     frame.explain()
@@ -33,3 +46,9 @@ def test_features_of_texts_are_not_broadcast(spark, tables, capsys, job):
     })
     plan = plan_of(job(spark, root), capsys)
     assert re.search(r"SortMergeJoin \[feature#", plan) and not re.search(r"BroadcastHashJoin \[feature#", plan)
+
+
+@pytest.mark.parametrize("job", PREMIUMS, ids=lambda job: job.__name__)
+def test_rates_are_dealt_out_before_they_are_aggregated(spark, tables, capsys, job):
+    plan = plan_of(job(spark, tables(tables_of_market())), capsys)
+    assert re.search(r"Exchange hashpartitioning\(business_year#[^\n]*rate_expiration_date#[^\n]*REPARTITION_BY_NUM", plan)
