@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tessera.plans.evaluation import routing, stability
+from tessera.plans.marketplace import build
 from tessera.plans.marketplace.warehouse import Marketplace
 
 from small_market import tables_of_market
@@ -28,6 +29,7 @@ def mart_to_store(spark, root):
 
 PREMIUMS = [
     mart_to_store,
+    build.fact_premium,
 ]
 
 
