@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tessera.plans import quality
 from tessera.plans.evaluation import routing, stability
 from tessera.plans.marketplace import build
 from tessera.plans.marketplace.warehouse import Marketplace
@@ -30,6 +31,7 @@ def mart_to_store(spark, root):
 PREMIUMS = [
     mart_to_store,
     build.fact_premium,
+    quality.check_non_negative_premiums,
 ]
 
 
