@@ -8,7 +8,7 @@ import pytest
 
 from tessera.plans import quality
 from tessera.plans.evaluation import routing, stability
-from tessera.plans.marketplace import build, measures
+from tessera.plans.marketplace import build, measures, queries
 from tessera.plans.marketplace.warehouse import Marketplace
 
 from small_market import tables_of_market
@@ -33,6 +33,7 @@ PREMIUMS = [
     build.fact_premium,
     quality.check_non_negative_premiums,
     measures.plan_premium_measures,
+    queries.quality_vs_premium,
 ]
 
 
