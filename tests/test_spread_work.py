@@ -34,6 +34,7 @@ PREMIUMS = [
     quality.check_non_negative_premiums,
     measures.plan_premium_measures,
     queries.quality_vs_premium,
+    queries.premium_by_state,
 ]
 
 
