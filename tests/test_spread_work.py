@@ -35,6 +35,7 @@ PREMIUMS = [
     measures.plan_premium_measures,
     queries.quality_vs_premium,
     queries.premium_by_state,
+    queries.premium_variation,
 ]
 
 
