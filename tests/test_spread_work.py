@@ -56,7 +56,18 @@ def test_features_of_texts_are_not_broadcast(spark, tables, capsys, job):
     assert re.search(r"SortMergeJoin \[feature#", plan) and not re.search(r"BroadcastHashJoin \[feature#", plan)
 
 
+DEALT = r"Exchange hashpartitioning\(business_year#[^\n]*rate_expiration_date#[^\n]*REPARTITION_BY_NUM"
+
+
 @pytest.mark.parametrize("job", PREMIUMS, ids=lambda job: job.__name__)
 def test_rates_are_dealt_out_before_they_are_aggregated(spark, tables, capsys, job):
     plan = plan_of(job(spark, tables(tables_of_market())), capsys)
-    assert re.search(r"Exchange hashpartitioning\(business_year#[^\n]*rate_expiration_date#[^\n]*REPARTITION_BY_NUM", plan)
+    assert re.search(DEALT, plan)
+
+
+def test_check_suite_deals_rates_out_too(spark, tables, capsys, monkeypatch):
+    marts = []
+    monkeypatch.setattr(quality, "stored", lambda mart: marts.append(mart) or mart)
+    quality.check_suite(spark, tables(tables_of_market()))
+    premiums = next(mart for mart in marts if "premium_key" in mart.columns)
+    assert re.search(DEALT, plan_of(premiums, capsys))
