@@ -2,7 +2,7 @@
 
 The semantics follow the common warehouse-testing conventions: NULL passes ``unique``,
 ``accepted_values`` and ``relationships``; NULL fails ``not_null``. Every check is a filter, a
-partially aggregated group-by or an anti join, so it runs on facts of any size.
+group-by or an anti join, so it runs on facts of any size.
 """
 
 from __future__ import annotations
@@ -20,11 +20,18 @@ def not_null_violations(df: DataFrame, column: str, where: str | Column | None =
 
 
 def unique_violations(df: DataFrame, column: str, where: str | Column | None = None) -> DataFrame:
-    """Non-NULL values seen more than once, with their count."""
+    """Non-NULL values seen more than once, with their count.
+
+    Hardly any values repeat, so they are dealt out before they are counted: counting them where they are read would
+    keep all values of a large, well compressed file in one task's memory.
+    """
     rows = df.where(where) if where is not None else df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("key_value"))
+        .select(F.col(column).cast("string").alias("key_value"))
+        .repartition(n, "key_value")
+        .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )

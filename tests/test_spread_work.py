@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tessera.operators.checks import unique_violations
 from tessera.plans import quality
 from tessera.plans.evaluation import routing, stability
 from tessera.plans.marketplace import build, measures, queries
@@ -65,9 +66,22 @@ def test_rates_are_dealt_out_before_they_are_aggregated(spark, tables, capsys, j
     assert re.search(DEALT, plan)
 
 
+@pytest.mark.parametrize("job, grain", [(build.fact_benefit_cost_sharing, "coins_inn_tier1"), (build.fact_plan_availability, "zip_codes")], ids=["benefits", "availability"])
+def test_rows_are_dealt_out_before_repeats_are_dropped(spark, tables, capsys, job, grain):
+    plan = plan_of(job(spark, tables(tables_of_market())), capsys)
+    assert re.search(rf"Exchange hashpartitioning\([^\n]*{grain}#[^\n]*REPARTITION_BY_NUM", plan)
+
+
 def test_check_suite_deals_rates_out_too(spark, tables, capsys, monkeypatch):
     marts = []
     monkeypatch.setattr(quality, "stored", lambda mart: marts.append(mart) or mart)
     quality.check_suite(spark, tables(tables_of_market()))
     premiums = next(mart for mart in marts if "premium_key" in mart.columns)
     assert re.search(DEALT, plan_of(premiums, capsys))
+
+
+def test_unique_keys_are_dealt_out_before_they_are_counted(spark, capsys):
+    keys = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "id string")
+    found = unique_violations(keys, "id")
+    assert re.search(r"Exchange hashpartitioning\(key_value#[^\n]*REPARTITION_BY_NUM", plan_of(found, capsys))
+    assert [tuple(r) for r in found.collect()] == [("b", 2)]
